@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostar.plans import explore, reports, trends
+from velostar.plans import estimates, explore, profile, quality, reports, trends
 from velostar.plans.gold import Star, build_star
 from velostar.plans.silver import (
     Silver,
@@ -186,3 +186,66 @@ def report_customers_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_products_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_products_summary(reports.report_products(star_from(spark, source_dir)))
+
+
+# Data-quality checks on bronze.
+def dq_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_key_violations(read_bronze(spark, source_dir))
+
+
+def dq_untrimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_untrimmed(read_bronze(spark, source_dir))
+
+
+def dq_value_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_value_domain(read_bronze(spark, source_dir))
+
+
+def dq_null_or_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_null_or_negative(read_bronze(spark, source_dir))
+
+
+def dq_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_product_date_order(read_bronze(spark, source_dir))
+
+
+def dq_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_sales_date_order(read_bronze(spark, source_dir))
+
+
+def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_sales_consistency(read_bronze(spark, source_dir))
+
+
+def dq_future_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_future_dates(read_bronze(spark, source_dir))
+
+
+def dq_rule_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_rule_preview(read_bronze(spark, source_dir))
+
+
+def dq_check_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_check_summary(read_bronze(spark, source_dir))
+
+
+# Profiles of the input tables.
+def _inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, source_dir, name) for name in profile.PROFILED_TABLES}
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.table_profile(_inputs(spark, source_dir))
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.column_profile(_inputs(spark, source_dir))
+
+
+# Estimates.
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_monthly_customers(star_from(spark, source_dir))
+
+
+def customer_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.customer_spend_quantiles(star_from(spark, source_dir))
