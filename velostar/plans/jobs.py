@@ -8,8 +8,9 @@ The analyses use the data set's reference date `AS_OF` and load stamp `LOADED_AT
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velostar.plans import estimates, explore, profile, quality, reports, trends
+from velostar.plans import deliveries, estimates, explore, loads, profile, quality, reports, trends
 from velostar.plans.gold import Star, build_star
 from velostar.plans.silver import (
     Silver,
@@ -21,7 +22,8 @@ from velostar.plans.silver import (
     clean_products,
     clean_sales,
 )
-from velostar.sources.tables import read_bronze, read_table
+from velostar.sources.extracts import parse_lines, quarantine
+from velostar.sources.tables import read_bronze, read_extract_lines, read_table
 
 
 def silver_from(spark: SparkSession, source_dir: str) -> Silver:
@@ -249,3 +251,49 @@ def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.customer_spend_quantiles(star_from(spark, source_dir))
+
+
+# Warehouse loads into a new warehouse folder in the session's shared checkpoint folder.
+def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the six silver tables from the given bronze tables; rows per silver table."""
+    run = loads.new_run(spark)
+    run.store.create_layers(["silver"])
+    loads.load_silver(run, read_bronze(spark, source_dir))
+    return run.counts("silver").select("table_name", "row_count")
+
+
+def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load silver, then publish the star and both reports; rows per gold table."""
+    run = loads.new_run(spark)
+    run.store.create_layers(["silver", "gold"])
+    loads.load_silver(run, read_bronze(spark, source_dir))
+    loads.publish_gold(run)
+    return run.counts("gold").select("table_name", "row_count")
+
+
+# Deliveries after the snapshot.
+def extract_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = loads.new_run(spark)
+    return deliveries.ingest_deliveries(run, read_extract_lines(spark, source_dir))
+
+
+def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quarantine(parse_lines(read_extract_lines(spark, source_dir)))
+
+
+def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = clean_customers(read_table(spark, source_dir, "crm_cust_info"))
+    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.CUSTOMERS_FILE, first_only=False)
+    return deliveries.upsert_customers(current, delivered.drop("line_id", "received_at", "batch_id"))
+
+
+def product_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = read_table(spark, source_dir, "crm_prd_info").withColumn("line_id", F.lit(None).cast("long"))
+    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.PRODUCTS_FILE, first_only=False)
+    return deliveries.merge_product_versions(history, delivered.drop("received_at", "batch_id"))
+
+
+def sales_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    snapshot = clean_sales(read_table(spark, source_dir, "crm_sales_details"))
+    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.SALES_FILE, first_only=True)
+    return deliveries.merge_sales(snapshot, delivered)

@@ -70,7 +70,7 @@ def clean_customers(crm_cust_info: DataFrame, loaded_at: datetime = LOADED_AT) -
     )
 
 
-def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT) -> DataFrame:
+def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split product keys, fill missing costs, label lines and close each version at the next start.
 
     The version window partitions by the raw, unsplit key, so a product that moves to another
@@ -97,6 +97,7 @@ def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT) ->
         F.to_date("prd_start_dt").alias("prd_start_dt"),
         end.alias("prd_end_dt"),
         load_stamp(loaded_at).alias("dwh_create_date"),
+        *keep,
     )
 
 
@@ -117,8 +118,11 @@ def repaired_price(sales: F.Column, quantity: F.Column, price: F.Column) -> F.Co
     return F.when(price.isNull() | (price <= 0), derived).otherwise(price).cast("int")
 
 
-def clean_sales(crm_sales_details: DataFrame, loaded_at: datetime = LOADED_AT) -> DataFrame:
-    """Parse the yyyyMMdd dates and repair amounts and prices; one row per input row."""
+def clean_sales(crm_sales_details: DataFrame, loaded_at: datetime = LOADED_AT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the yyyyMMdd dates and repair amounts and prices; one row per input row.
+
+    Columns named in `keep` (such as delivery ids) pass through after the silver columns.
+    """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return crm_sales_details.select(
         "sls_ord_num",
@@ -131,6 +135,7 @@ def clean_sales(crm_sales_details: DataFrame, loaded_at: datetime = LOADED_AT) -
         q.cast("int").alias("sls_quantity"),
         repaired_price(s, q, p).alias("sls_price"),
         load_stamp(loaded_at).alias("dwh_create_date"),
+        *keep,
     )
 
 
