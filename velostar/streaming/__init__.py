@@ -1,0 +1,21 @@
+"""Structured Streaming jobs over delivered extract files."""
+
+from velostar.streaming.deliveries import (
+    LINES_SCHEMA,
+    MonthlySalesSink,
+    SalesIngestSink,
+    delivery_stream,
+    ingested_sales,
+    monthly_totals,
+    run_until_caught_up,
+)
+
+__all__ = [
+    "LINES_SCHEMA",
+    "MonthlySalesSink",
+    "SalesIngestSink",
+    "delivery_stream",
+    "ingested_sales",
+    "monthly_totals",
+    "run_until_caught_up",
+]
