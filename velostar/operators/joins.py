@@ -54,14 +54,18 @@ def lookup_join(
     """Left-join every `dim` row whose `dim_key` equals the fact row's `fact_key`.
 
     Unmatched fact rows keep NULL dimension columns; a key with several dimension rows repeats
-    the fact row. Column names of the two sides other than the keys must not collide. Pass
+    the fact row. With `dim_rows` known (numbered dimensions report their exact count), the
+    broadcast is decided here; otherwise the optimizer decides from its own size statistics. Column names of the two sides other than the keys must not collide. Pass
     `spread_hot_keys=False` when the left side holds at most one row per key (an aggregate), so
     a plain shuffle join is already balanced.
     """
     dim = dim.filter(F.col(dim_key).isNotNull())
+    if dim_rows is None:
+        # Size unknown without another job: leave the choice to the optimizer, whose file-size
+        # statistics and runtime (adaptive) join selection broadcast only a side measured small.
+        return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
     limit = broadcast_limit(fact) if max_broadcast_bytes is None else max_broadcast_bytes
-    rows = dim.count() if dim_rows is None else dim_rows
-    if estimated_bytes(dim, rows) <= limit:
+    if estimated_bytes(dim, dim_rows) <= limit:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
     if not spread_hot_keys:
         return fact.join(dim, fact[fact_key] == dim[dim_key], "left")

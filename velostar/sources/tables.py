@@ -13,9 +13,35 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+LARGE_TABLES = ("crm_sales_details", "extract_lines")
+"""Tables that grow with the order volume; they are spread over all cores when read."""
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core of the session.
+
+    A table stored as a few large files (or a single row group) is read by a few tasks, leaving
+    the other cores idle for the whole pipeline above it. Only then is it redistributed round
+    robin; a table of many files, as at cluster scale, already has enough partitions and is
+    returned unchanged, so no shuffle is added there.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the scan as planned.
+        return df
+    return df if partitions >= cores else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table `<source_dir>/<name>.parquet`; columns are pruned and filters pushed at scan."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read one table `<source_dir>/<name>.parquet`; columns are pruned and filters pushed at scan.
+
+    Tables that grow with the order volume are spread over all cores when they arrive in too few
+    partitions.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 @dataclass(frozen=True)
