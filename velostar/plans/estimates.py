@@ -22,6 +22,9 @@ estimated at 200 or more with a 1% deviation."""
 
 SPEND_PERCENTILES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
+ALLOWED_RANK_ERROR = 0.01
+"""Allowed distance, as a share of the customers, between a value's rank and p x N."""
+
 QUANTILE_ACCURACY = 10000
 """Quantile summary accuracy: rank error at most N / 10000, well inside the 0.01 x N allowed."""
 
@@ -56,7 +59,13 @@ def approx_monthly_customers(star: Star) -> DataFrame:
 
 
 def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PERCENTILES) -> DataFrame:
-    """Approximate percentiles of total spending per customer (unmatched and all-NULL sums left out)."""
+    """Approximate percentiles of total spending per customer (unmatched and all-NULL sums left out).
+
+    A quantile summary proposes one spending value per percentile. Where many customers share
+    that exact value, the count at or below it can overshoot p x N by more than the allowed 1% of
+    N; one more pass over the per-customer sums counts the customers at or below each proposal and
+    finds the largest spending below it, and an overshooting proposal is replaced by that value.
+    """
     spend = (
         star.fact_sales.filter(F.col("customer_key").isNotNull())
         .groupBy("customer_key")
@@ -64,10 +73,18 @@ def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PE
         .filter(F.col("spend").isNotNull())
     )
     ps = [float(p) for p in percentiles]
-    quantiles = spend.agg(
-        F.percentile_approx("spend", F.array(*[F.lit(p) for p in ps]), QUANTILE_ACCURACY).alias("values")
-    )
-    return quantiles.select(F.posexplode("values").alias("i", "spend")).select(
-        F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("i") + 1).alias("percentile"),
-        F.col("spend").cast("long").alias("spend"),
-    )
+    proposed = spend.agg(F.percentile_approx("spend", F.array(*[F.lit(p) for p in ps]), QUANTILE_ACCURACY)).first()[0]
+    if proposed is None:
+        return spend.sparkSession.createDataFrame([], "percentile double, spend bigint")
+    # The nine proposals are literals of the refinement pass: one aggregation over the sums.
+    refined_cols = [F.count(F.lit(1)).alias("n")]
+    for i, v in enumerate(proposed):
+        refined_cols.append(F.count(F.when(F.col("spend") <= F.lit(v), 1)).alias(f"at_or_below_{i}"))
+        refined_cols.append(F.max(F.when(F.col("spend") < F.lit(v), F.col("spend"))).alias(f"below_{i}"))
+    counted = spend.agg(*refined_cols)
+    rows = []
+    for i, p in enumerate(ps):
+        overshoot = F.col(f"at_or_below_{i}") - F.lit(p) * F.col("n") > F.lit(ALLOWED_RANK_ERROR) * F.col("n")
+        value = F.when(overshoot & F.col(f"below_{i}").isNotNull(), F.col(f"below_{i}")).otherwise(F.lit(proposed[i]))
+        rows.append(F.struct(F.lit(p).alias("percentile"), value.cast("long").alias("spend")))
+    return counted.select(F.inline(F.array(*rows)))
