@@ -64,7 +64,8 @@ def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PE
     A quantile summary proposes one spending value per percentile. Where many customers share
     that exact value, the count at or below it can overshoot p x N by more than the allowed 1% of
     N; one more pass over the per-customer sums counts the customers at or below each proposal and
-    finds the largest spending below it, and an overshooting proposal is replaced by that value.
+    finds the largest spending below it, and an overshooting proposal is replaced by that value
+    when its rank is closer to p x N.
     """
     spend = (
         star.fact_sales.filter(F.col("customer_key").isNotNull())
@@ -80,11 +81,16 @@ def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PE
     refined_cols = [F.count(F.lit(1)).alias("n")]
     for i, v in enumerate(proposed):
         refined_cols.append(F.count(F.when(F.col("spend") <= F.lit(v), 1)).alias(f"at_or_below_{i}"))
+        refined_cols.append(F.count(F.when(F.col("spend") < F.lit(v), 1)).alias(f"under_{i}"))
         refined_cols.append(F.max(F.when(F.col("spend") < F.lit(v), F.col("spend"))).alias(f"below_{i}"))
     counted = spend.agg(*refined_cols)
     rows = []
     for i, p in enumerate(ps):
-        overshoot = F.col(f"at_or_below_{i}") - F.lit(p) * F.col("n") > F.lit(ALLOWED_RANK_ERROR) * F.col("n")
-        value = F.when(overshoot & F.col(f"below_{i}").isNotNull(), F.col(f"below_{i}")).otherwise(F.lit(proposed[i]))
+        target = F.lit(p) * F.col("n")
+        overshoot = F.col(f"at_or_below_{i}") - target > F.lit(ALLOWED_RANK_ERROR) * F.col("n")
+        # The largest spending below the proposal has exactly `under` customers at or below it.
+        closer = F.abs(F.col(f"under_{i}") - target) < F.abs(F.col(f"at_or_below_{i}") - target)
+        step_down = overshoot & closer & F.col(f"below_{i}").isNotNull()
+        value = F.when(step_down, F.col(f"below_{i}")).otherwise(F.lit(proposed[i]))
         rows.append(F.struct(F.lit(p).alias("percentile"), value.cast("long").alias("spend")))
     return counted.select(F.inline(F.array(*rows)))
