@@ -65,7 +65,7 @@ def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PE
     that exact value, the count at or below it can overshoot p x N by more than the allowed 1% of
     N; one more pass over the per-customer sums counts the customers at or below each proposal and
     finds the largest spending below it, and an overshooting proposal is replaced by that value
-    when its rank is closer to p x N.
+    when that value's rank is within the allowed distance of p x N.
     """
     spend = (
         star.fact_sales.filter(F.col("customer_key").isNotNull())
@@ -89,8 +89,8 @@ def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PE
         target = F.lit(p) * F.col("n")
         overshoot = F.col(f"at_or_below_{i}") - target > F.lit(ALLOWED_RANK_ERROR) * F.col("n")
         # The largest spending below the proposal has exactly `under` customers at or below it.
-        closer = F.abs(F.col(f"under_{i}") - target) < F.abs(F.col(f"at_or_below_{i}") - target)
-        step_down = overshoot & closer & F.col(f"below_{i}").isNotNull()
+        fits = F.abs(F.col(f"under_{i}") - target) <= F.lit(ALLOWED_RANK_ERROR) * F.col("n")
+        step_down = overshoot & fits & F.col(f"below_{i}").isNotNull()
         value = F.when(step_down, F.col(f"below_{i}")).otherwise(F.lit(proposed[i]))
         rows.append(F.struct(F.lit(p).alias("percentile"), value.cast("long").alias("spend")))
     return counted.select(F.inline(F.array(*rows)))
