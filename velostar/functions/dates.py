@@ -26,6 +26,16 @@ def months_between_calendar(start, end) -> Column:
 
 
 def int_to_date(c) -> Column:
-    """A `yyyyMMdd` integer as a date; NULL for NULL, 0, other lengths and impossible dates."""
-    text = _col(c).cast("string")
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    """A `yyyyMMdd` integer as a date; NULL for NULL, 0, other lengths and impossible dates.
+
+    Validated with integer arithmetic (no string parsing): eight digits, a month from 1 to 12 and
+    a day within that month. The date is built only for valid values, so nothing raises.
+    """
+    raw = _col(c).cast("long")
+    x = F.when((raw >= 10000101) & (raw <= 99991231), raw)
+    year = (x / 10000).cast("long").cast("int")
+    month = ((x / 100).cast("long") % 100).cast("int")
+    day = (x % 100).cast("int")
+    plausible = x.isNotNull() & (month >= 1) & (month <= 12) & (day >= 1)
+    valid = plausible & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(valid, F.make_date(year, month, day))
