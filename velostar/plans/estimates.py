@@ -32,30 +32,31 @@ QUANTILE_ACCURACY = 10000
 def approx_monthly_customers(star: Star) -> DataFrame:
     """Estimated distinct customers per month, exact for small months.
 
-    Months estimated under EXACT_BELOW are recounted exactly: a semi-join with the broadcast list
-    of those months (at most one row per calendar month) keeps only their lines for the exact count.
+    One pass estimates every month with a HyperLogLog++ sketch (one small buffer per month and
+    task). Months estimated under EXACT_BELOW, at most one per calendar month of history, are
+    collected as a literal list and recounted exactly from their own lines only.
     """
     dated = star.fact_sales.filter(F.col("order_date").isNotNull()).select(
         F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"), "customer_key"
     )
-    estimated = dated.groupBy("order_year", "order_month").agg(
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).alias("estimate")
-    )
-    small = estimated.filter(F.col("estimate") < EXACT_BELOW).select("order_year", "order_month")
-    exact = (
-        dated.join(F.broadcast(small), ["order_year", "order_month"], "left_semi")
-        .groupBy("order_year", "order_month")
-        .agg(F.count_distinct("customer_key").alias("exact"))
-    )
-    return (
-        estimated.join(F.broadcast(exact), ["order_year", "order_month"], "left")
-        .select(
-            F.col("order_year").cast("int").alias("order_year"),
-            F.col("order_month").cast("int").alias("order_month"),
-            F.coalesce("exact", "estimate").cast("long").alias("approx_customers"),
-        )
-        .orderBy("order_year", "order_month")
+    estimated = (
+        dated.groupBy("order_year", "order_month")
+        .agg(F.approx_count_distinct("customer_key", DISTINCT_RSD).alias("estimate"))
+        .persist()
     )
+    small = [(r[0], r[1]) for r in estimated.filter(F.col("estimate") < EXACT_BELOW).select("order_year", "order_month").collect()]
+    result = estimated.withColumn("exact", F.lit(None).cast("long"))
+    if small:
+        wanted = F.lit(False)
+        for y, m in small:
+            wanted = wanted | ((F.col("order_year") == y) & (F.col("order_month") == m))
+        exact = dated.filter(wanted).groupBy("order_year", "order_month").agg(F.count_distinct("customer_key").alias("exact"))
+        result = estimated.join(F.broadcast(exact), ["order_year", "order_month"], "left")
+    return result.select(
+        F.col("order_year").cast("int").alias("order_year"),
+        F.col("order_month").cast("int").alias("order_month"),
+        F.coalesce("exact", "estimate").cast("long").alias("approx_customers"),
+    ).orderBy("order_year", "order_month")
 
 
 def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PERCENTILES) -> DataFrame:
