@@ -131,3 +131,14 @@ def test_unmatched_keys(spark):
         "no_customer": (0, 0),
         "no_product": (0, 0),
     }
+
+
+def test_customer_cohorts(spark):
+    facts = [
+        sale("A1", 1, 1, D(2024, 1, 31), 10), sale("A2", 1, 1, D(2024, 2, 1), 5), sale("A3", 1, 1, D(2024, 2, 9), 5),
+        sale("B1", 1, 2, D(2024, 2, 3), 7), sale("B2", 1, 2, D(2025, 2, 3), 1),
+        sale("N1", 1, None, D(2024, 1, 5), 99), sale("U1", 1, 2, None, 50),
+    ]
+    star = make_star(spark, facts, [product(1, "A")], [customer(1), customer(2)])
+    got = [tuple(r) for r in trends.customer_cohorts(star).collect()]
+    assert got == [(D(2024, 1, 1), 0, 1, 10), (D(2024, 1, 1), 1, 1, 10), (D(2024, 2, 1), 0, 1, 7), (D(2024, 2, 1), 12, 1, 1)]

@@ -150,3 +150,12 @@ def test_stream_monthly_totals_keep_late_lines(spark, tmp_path):
     got = {(r.order_year, r.order_month): (r.revenue, r.quantity, r.order_lines) for r in monthly_totals(spark, out).collect()}
     # SO2 (Dec 2024, price repaired from raw sales) and SO8 (June 2023) are late lines.
     assert got == {(2025, 1): (130, 4, 2), (2024, 12): (50, 2, 1), (2023, 6): (7, 1, 1)}
+
+
+def test_delivery_lateness(spark):
+    rows = {r.batch_id: r for r in deliveries.delivery_lateness(all_lines(spark)).collect()}
+    # Delivery 1 (arrived 2025-01-06): SO2 is dated 2024-12-30, exactly a week earlier, so not late.
+    assert (rows[1].lines, rows[1].undated_lines, rows[1].late_lines, rows[1].late_revenue) == (2, 0, 0, 0)
+    # Delivery 2 (arrived 2025-01-13): SO8 is dated 2023-06-15; delivery 9 re-sends it and is left out.
+    assert (rows[2].lines, rows[2].late_lines, rows[2].late_revenue, rows[2].earliest_order_date) == (2, 1, 7, dt.date(2023, 6, 15))
+    assert sorted(rows) == [1, 2]

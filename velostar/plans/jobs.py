@@ -297,3 +297,12 @@ def sales_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     snapshot = clean_sales(read_table(spark, source_dir, "crm_sales_details"))
     delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.SALES_FILE, first_only=True)
     return deliveries.merge_sales(snapshot, delivered)
+
+
+# Queries added beyond the reference's analyses, in the same domain.
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.customer_cohorts(star_from(spark, source_dir))
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.delivery_lateness(read_extract_lines(spark, source_dir))

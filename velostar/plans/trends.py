@@ -98,9 +98,6 @@ def category_sales_share(star: Star) -> DataFrame:
     ).orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_first())
 
 
-COST_BANDS = [(0, None), (751, "LOW"), (1501, "MEDIUM")]
-
-
 def cost_segment(cost) -> F.Column:
     """0-750 LOW, over 750 up to 1500 MEDIUM, over 1500 HIGH; negative or NULL cost has none."""
     c = F.col(cost) if isinstance(cost, str) else cost
@@ -145,6 +142,26 @@ def customer_segment_counts(star: Star) -> DataFrame:
     )
 
 
+def customer_cohorts(star: Star) -> DataFrame:
+    """Customers and revenue by month of first order (cohort) and calendar months since then.
+
+    The dated fact is aggregated per (customer, month) first, so the window that finds each
+    customer's first month sees at most one row per active month of that customer, however many
+    lines a customer has. Unmatched lines (NULL customer) belong to no cohort.
+    """
+    per_month = (
+        star.fact_sales.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .groupBy("customer_key", F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
+    )
+    with_cohort = per_month.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_key")))
+    return (
+        with_cohort.groupBy("cohort_month", months_between_calendar("cohort_month", "order_month").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+        .orderBy("cohort_month", "months_since")
+    )
+
+
 # Reference SQL over the star (see gold.over_star).
 MONTHLY_SALES_TREND_SQL = over_star(
     """
@@ -246,3 +263,21 @@ FROM (
 ) s GROUP BY customer_segment ORDER BY total_customers DESC
 """
 )
+
+CUSTOMER_COHORTS_SQL = over_star(
+    """
+SELECT cohort_month, CAST(12 * (year(order_month) - year(cohort_month)) + month(order_month) - month(cohort_month) AS INTEGER)
+           AS months_since,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM (
+    SELECT customer_key, order_month, revenue, min(order_month) OVER (PARTITION BY customer_key) AS cohort_month
+    FROM (
+        SELECT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS order_month, sum(sales_amount) AS revenue
+        FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL
+        GROUP BY 1, 2
+    ) m
+) c
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+)
