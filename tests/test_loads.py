@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from velostar.plans import loads
+from velostar.plans import loads, reports
 from velostar.sources.csv import read_extract
 
 EXTRACTS = {
@@ -90,6 +90,10 @@ def test_refresh_is_idempotent_and_consistent(spark, tmp_path):
     silver_rows = {r.table_name: r.row_count for r in second.counts("silver").collect()}
     assert silver_rows["crm_cust_info"] == 2 and silver_rows["crm_sales_details"] == 3
     assert spark.table("gold.report_customers").count() == store.read("gold", "report_customers").count()
+    # Analyses over the published star give the published reports.
+    star = loads.star_from_gold(store)
+    rebuilt = sorted(map(repr, reports.report_products(star).collect()))
+    assert rebuilt == sorted(map(repr, store.read("gold", "report_products").collect()))
 
 
 def test_failed_load_is_audited_raised_and_keeps_previous_version(spark, tmp_path):

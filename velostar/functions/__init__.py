@@ -15,6 +15,7 @@ from velostar.functions.dates import (
     months_between_calendar,
     years_between_calendar,
     int_to_date,
+    null_after,
 )
 from velostar.functions.codes import (
     map_codes,
@@ -34,6 +35,8 @@ from velostar.functions.text import (
     strip_chars,
     join_key,
     concat_blank,
+    product_category_id,
+    product_number,
 )
 
 __all__ = [
@@ -45,6 +48,7 @@ __all__ = [
     "months_between_calendar",
     "years_between_calendar",
     "int_to_date",
+    "null_after",
     "map_codes",
     "MARITAL_STATUS",
     "CRM_GENDER",
@@ -60,4 +64,6 @@ __all__ = [
     "strip_chars",
     "join_key",
     "concat_blank",
+    "product_category_id",
+    "product_number",
 ]

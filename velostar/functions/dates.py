@@ -39,3 +39,9 @@ def int_to_date(c) -> Column:
     plausible = x.isNotNull() & (month >= 1) & (month <= 12) & (day >= 1)
     valid = plausible & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
     return F.when(valid, F.make_date(year, month, day))
+
+
+def null_after(c, limit) -> Column:
+    """The date, or NULL when it lies after `limit` (no lower bound)."""
+    x = _col(c)
+    return F.when(x <= F.lit(limit), x)

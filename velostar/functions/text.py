@@ -65,3 +65,13 @@ def concat_blank(*cols, sep: str = " ") -> Column:
             parts.append(F.lit(sep))
         parts.append(F.coalesce(_col(c), F.lit("")))
     return F.concat(*parts)
+
+
+def product_category_id(key) -> Column:
+    """Category id of a raw product key: its first five characters with '-' turned into '_'."""
+    return F.replace(F.substring(_col(key), 1, 5), F.lit("-"), F.lit("_"))
+
+
+def product_number(key) -> Column:
+    """Product number of a raw product key: everything from the seventh character (empty if shorter)."""
+    return F.substring(_col(key), 7, 1 << 30)

@@ -121,6 +121,22 @@ def publish_gold(run: Run, as_of: date = AS_OF) -> None:
     run.flush()
 
 
+def star_from_gold(store: TableStore) -> Star:
+    """The published star, read back from the gold tables with the dimensions' written row counts.
+
+    Analyses over a large warehouse start here instead of rebuilding the star from bronze.
+    """
+    customers, rows_c = store.current("gold", "dim_customers") or (None, 0)
+    products, rows_p = store.current("gold", "dim_products") or (None, 0)
+    if customers is None or products is None:
+        raise FileNotFoundError(f"no published star under {store.root}")
+    return Star(
+        Keyed(store.read("gold", "dim_customers"), rows_c),
+        Keyed(store.read("gold", "dim_products"), rows_p),
+        store.read("gold", "fact_sales"),
+    )
+
+
 def refresh_warehouse(
     spark: SparkSession,
     run: Run,
@@ -148,4 +164,5 @@ __all__ = [
     "publish_gold",
     "refresh_warehouse",
     "bronze_from_store",
+    "star_from_gold",
 ]

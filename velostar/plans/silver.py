@@ -28,6 +28,9 @@ from velostar.functions import (
     int_div,
     int_to_date,
     map_codes,
+    null_after,
+    product_category_id,
+    product_number,
     strip_chars,
     strip_prefix,
 )
@@ -89,8 +92,8 @@ def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT, kee
     )
     return crm_prd_info.select(
         F.col("prd_id").cast("long").alias("prd_id"),
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring("prd_key", 7, 1 << 30).alias("prd_key"),
+        product_category_id("prd_key").alias("cat_id"),
+        product_number("prd_key").alias("prd_key"),
         "prd_nm",
         F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
@@ -143,7 +146,7 @@ def clean_demographics(erp_cust_az12: DataFrame, as_of: date = AS_OF, loaded_at:
     """Strip the `NAS` id prefix, drop future birth dates and label gender."""
     return erp_cust_az12.select(
         strip_prefix("cid", "NAS").alias("cid"),
-        F.when(F.col("bdate") <= F.lit(as_of), F.col("bdate")).alias("bdate"),
+        null_after("bdate", as_of).alias("bdate"),
         map_codes("gen", ERP_GENDER).alias("gen"),
         load_stamp(loaded_at).alias("dwh_create_date"),
     )
