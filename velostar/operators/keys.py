@@ -3,7 +3,7 @@
 A global `row_number()` sends every row to one task. Instead the rows are range-partitioned on the
 full sort key (Spark samples the key to choose balanced bounds, so no partition holds more than its
 share unless one sort key value does), sorted within each partition and numbered locally.
-Per-partition row counts, one row per partition, become running offsets that are broadcast back;
+Per-partition row counts, one number per partition, become running offsets held as a literal map;
 the key is offset + local position + 1.
 
 The numbered partitions are persisted before they are counted, so every consumer (the counts, the
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -55,14 +55,16 @@ def with_surrogate_key(
         .withColumn("_key_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << POSITION_BITS) - 1)))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    total = local.count()
-    counts = local.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_rows"))
-    # One row per partition: a bounded input for this small ordered window and the broadcast.
-    before = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select("_key_part", (F.sum("_key_rows").over(before) - F.col("_key_rows")).alias("_key_offset"))
-    keyed = (
-        local.join(F.broadcast(offsets), "_key_part")
-        .withColumn(name, (F.col("_key_offset") + F.col("_key_pos") + 1).cast("long"))
-        .drop("_key_part", "_key_pos", "_key_offset")
-    )
-    return Keyed(keyed, int(total))
+    # One job fills the persisted partitions and returns their sizes: at most one number per partition.
+    sizes = dict(local.groupBy("_key_part").agg(F.count(F.lit(1))).collect())
+    offsets, running = {}, 0
+    for part in sorted(sizes):
+        offsets[part] = running
+        running += sizes[part]
+    if offsets:
+        offset_of = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
+        offset = F.element_at(offset_of, F.col("_key_part"))
+    else:
+        offset = F.lit(0)
+    keyed = local.withColumn(name, (offset + F.col("_key_pos") + 1).cast("long")).drop("_key_part", "_key_pos")
+    return Keyed(keyed, running)
