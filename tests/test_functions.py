@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from velostar.functions import (
     COUNTRY,
     CRM_GENDER,

@@ -299,7 +299,7 @@ def sales_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.merge_sales(snapshot, delivered)
 
 
-# Queries added beyond the reference's analyses, in the same domain.
+# Further analyses of the same data: retention cohorts and the lateness of deliveries.
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.customer_cohorts(star_from(spark, source_dir))
 
