@@ -105,3 +105,11 @@ def test_spend_percentile_steps_below_a_large_tie(spark):
     # At p = 0.1 the proposal is the tied 500 (1000 at or below it); 95 (95 at or below) is within 10 of 100.
     assert got[0.1] == 95
     assert got[0.01] == 10 and got[0.5] == 500
+
+
+def test_latest_revision_is_limited_before_the_shuffle(spark, small_dir):
+    plan = plan_text(jobs.silver_customers(spark, small_dir))
+    # A partial per-key limit runs before the exchange, so a customer with many revisions sends one row per task.
+    partial = plan.find("WindowGroupLimit")
+    assert "Partial" in plan and partial != -1
+    assert plan.rfind("Exchange hashpartitioning") < plan.rfind("Partial")

@@ -43,24 +43,25 @@ def load_stamp(loaded_at: datetime) -> F.Column:
     return F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+def revision_order() -> list[F.Column]:
+    """Order of customer revisions: newest date first (NULL last), then the other columns."""
+    return [
+        F.col("cst_create_date").desc_nulls_last(),
+        F.col("cst_key").asc_nulls_first(),
+        F.col("cst_firstname").asc_nulls_first(),
+        F.col("cst_lastname").asc_nulls_first(),
+        F.col("cst_marital_status").asc_nulls_first(),
+        F.col("cst_gndr").asc_nulls_first(),
+    ]
+
+
 def clean_customers(crm_cust_info: DataFrame, loaded_at: datetime = LOADED_AT) -> DataFrame:
     """Newest revision per customer id, names trimmed, marital status and gender labelled.
 
     The newest `cst_create_date` wins and a NULL date loses; ties are broken by the remaining raw
     columns so reruns are stable.
     """
-    latest = keep_latest(
-        crm_cust_info,
-        ["cst_id"],
-        [
-            F.col("cst_create_date").desc_nulls_last(),
-            F.col("cst_key").asc_nulls_first(),
-            F.col("cst_firstname").asc_nulls_first(),
-            F.col("cst_lastname").asc_nulls_first(),
-            F.col("cst_marital_status").asc_nulls_first(),
-            F.col("cst_gndr").asc_nulls_first(),
-        ],
-    )
+    latest = keep_latest(crm_cust_info, ["cst_id"], revision_order())
     return latest.select(
         F.col("cst_id").cast("long").alias("cst_id"),
         "cst_key",
