@@ -26,10 +26,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Keyed:
-    """A DataFrame with its surrogate key column and its exact row count."""
+    """A DataFrame with its surrogate key column and its exact row count.
+
+    `cached` is the persisted numbering behind `df`, when there is one; `release()` frees it once
+    every result built from `df` has been computed or written.
+    """
 
     df: DataFrame
     rows: int
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 POSITION_BITS = 33
@@ -67,4 +76,4 @@ def with_surrogate_key(
     else:
         offset = F.lit(0)
     keyed = local.withColumn(name, (offset + F.col("_key_pos") + 1).cast("long")).drop("_key_part", "_key_pos")
-    return Keyed(keyed, running)
+    return Keyed(keyed, running, local)

@@ -106,7 +106,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         for c in ["customer_number", "first_name", "last_name", "country", "marital_status", "gender", "birthdate", "create_date"]
     ]
     keyed = with_surrogate_key(rows, "customer_key", order)
-    return Keyed(keyed.df.select(*CUSTOMER_COLUMNS), keyed.rows)
+    return Keyed(keyed.df.select(*CUSTOMER_COLUMNS), keyed.rows, keyed.cached)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
@@ -133,7 +133,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
         for c in ["product_name", "category_id", "category", "subcategory", "maintenance", "cost", "product_line"]
     ]
     keyed = with_surrogate_key(joined.select(*PRODUCT_COLUMNS[1:]), "product_key", order)
-    return Keyed(keyed.df.select(*PRODUCT_COLUMNS), keyed.rows)
+    return Keyed(keyed.df.select(*PRODUCT_COLUMNS), keyed.rows, keyed.cached)
 
 
 def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
@@ -180,6 +180,11 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return self.sales
 
+    def release(self) -> None:
+        """Free the persisted dimension numbering once results built on the star are done."""
+        self.customers.release()
+        self.products.release()
+
 
 def build_star(silver: Silver) -> Star:
     """Build both dimensions, then the fact from those same dimension rows."""

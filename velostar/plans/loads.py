@@ -104,14 +104,23 @@ def publish_gold(run: Run, as_of: date = AS_OF) -> None:
     """Write the dimensions, then the fact and reports built from the dimensions just written."""
     store = run.store
     silver = {t: store.read("silver", t) for t in BRONZE_TABLES}
+    built: list[Keyed] = []
+
+    def numbered(keyed: Keyed) -> DataFrame:
+        built.append(keyed)
+        return keyed.df
+
     rows_c = run.load(
         "gold",
         "dim_customers",
-        lambda: dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]).df,
+        lambda: numbered(dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])),
     )
     rows_p = run.load(
-        "gold", "dim_products", lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]).df
+        "gold", "dim_products", lambda: numbered(dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
     )
+    # The written dimensions are read back from here on, so their numbering can be freed.
+    for keyed in built:
+        keyed.release()
     customers = Keyed(store.read("gold", "dim_customers"), rows_c)
     products = Keyed(store.read("gold", "dim_products"), rows_p)
     run.load("gold", "fact_sales", lambda: fact_sales(silver["crm_sales_details"], products, customers))
