@@ -123,7 +123,13 @@ def publish_gold(run: Run, as_of: date = AS_OF) -> None:
         keyed.release()
     customers = Keyed(store.read("gold", "dim_customers"), rows_c)
     products = Keyed(store.read("gold", "dim_products"), rows_p)
-    run.load("gold", "fact_sales", lambda: fact_sales(silver["crm_sales_details"], products, customers))
+    # Sorting each written file by order date (no extra shuffle) lets Parquet row-group statistics
+    # skip data for date-filtered analyses over the published fact.
+    run.load(
+        "gold",
+        "fact_sales",
+        lambda: fact_sales(silver["crm_sales_details"], products, customers).sortWithinPartitions("order_date"),
+    )
     star = Star(customers, products, store.read("gold", "fact_sales"))
     run.load("gold", "report_customers", lambda: reports.report_customers(star, as_of))
     run.load("gold", "report_products", lambda: reports.report_products(star, as_of))
