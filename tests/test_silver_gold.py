@@ -198,3 +198,18 @@ def test_star_semantics(spark):
     assert sorted(by_order["SO1"]) == [(2, 1), (3, 1)]
     assert sorted(by_order["SO2"]) == [(1, 2), (1, 3)]
     assert by_order["SO3"] == [(None, None)]
+
+
+def test_close_versions_with_a_hot_key_matches_a_window(spark):
+    from velostar.operators import close_versions
+
+    # One key holds most rows, NULL keys form one group, starts repeat and include NULL (made up).
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 5 == 0, F.lit(None)).when(F.col("id") % 3 == 0, F.concat(F.lit("K"), (F.col("id") % 7).cast("string"))).otherwise(F.lit("HOT")).alias("k"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, cast(id % 400 as int))")).alias("s"),
+        F.col("id").alias("tie"),
+    )
+    got = close_versions(rows, "k", "s", "e", [F.col("tie").asc_nulls_first()])
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("tie").asc_nulls_first())
+    want = rows.withColumn("e", F.date_sub(F.to_date(F.lead("s").over(w)), 1))
+    assert as_bag(got.collect()) == as_bag(want.collect())

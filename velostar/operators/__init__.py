@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: deduplication, version closing, dense keys, lookups and ranking."""
 
 from velostar.operators.dedup import keep_latest
-from velostar.operators.versions import next_version_end
+from velostar.operators.versions import close_versions
 from velostar.operators.keys import Keyed, with_surrogate_key
 from velostar.operators.joins import lookup_join, salted_left_join, estimated_bytes
 from velostar.operators.ranking import magnitude, rank_n
@@ -9,7 +9,7 @@ from velostar.operators.storage import reliable_checkpoint, shared_dir
 
 __all__ = [
     "keep_latest",
-    "next_version_end",
+    "close_versions",
     "Keyed",
     "with_surrogate_key",
     "lookup_join",

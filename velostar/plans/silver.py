@@ -2,9 +2,9 @@
 
 Each function maps one bronze table to its silver table in a single `select` over the raw columns,
 so every rule reads the raw values (a repaired price is derived from the raw sales, not the repaired
-one). Only the customer table changes its row count; only customers and products shuffle (once
-each, for the latest-revision filter and the version window). Sales, the largest table, is a pure
-projection that stays in the scan's stage.
+one). Only the customer table changes its row count; only customers and products shuffle (for the
+latest-revision filter and the version closing). Sales, the largest table, is a pure projection
+that stays in the scan's stage.
 
 The `*_SQL` constants state the same rules in plain SQL over the bronze tables; the tests compare
 both on the shipped data.
@@ -34,7 +34,7 @@ from velostar.functions import (
     strip_chars,
     strip_prefix,
 )
-from velostar.operators import keep_latest, next_version_end
+from velostar.operators import close_versions, keep_latest
 from velostar.sources.tables import Bronze
 
 
@@ -77,12 +77,14 @@ def clean_customers(crm_cust_info: DataFrame, loaded_at: datetime = LOADED_AT) -
 def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split product keys, fill missing costs, label lines and close each version at the next start.
 
-    The version window partitions by the raw, unsplit key, so a product that moves to another
-    category prefix keeps two open versions.
+    Versions are closed within the raw, unsplit key, so a product that moves to another category
+    prefix keeps two open versions. The raw end date is ignored.
     """
-    end = next_version_end(
+    closed = close_versions(
+        crm_prd_info,
         "prd_key",
         "prd_start_dt",
+        "_closed_end",
         [
             F.col("prd_id").asc_nulls_first(),
             F.col("prd_nm").asc_nulls_first(),
@@ -91,7 +93,7 @@ def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT, kee
             F.col("prd_end_dt").asc_nulls_first(),
         ],
     )
-    return crm_prd_info.select(
+    return closed.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         product_category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
@@ -99,7 +101,7 @@ def clean_products(crm_prd_info: DataFrame, loaded_at: datetime = LOADED_AT, kee
         F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        end.alias("prd_end_dt"),
+        F.col("_closed_end").alias("prd_end_dt"),
         load_stamp(loaded_at).alias("dwh_create_date"),
         *keep,
     )
