@@ -209,7 +209,9 @@ def test_close_versions_with_a_hot_key_matches_a_window(spark):
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_interval(0, 0, 0, cast(id % 400 as int))")).alias("s"),
         F.col("id").alias("tie"),
     )
-    got = close_versions(rows, "k", "s", "e", [F.col("tie").asc_nulls_first()])
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("tie").asc_nulls_first())
-    want = rows.withColumn("e", F.date_sub(F.to_date(F.lead("s").over(w)), 1))
-    assert as_bag(got.collect()) == as_bag(want.collect())
+    want = as_bag(rows.withColumn("e", F.date_sub(F.to_date(F.lead("s").over(w)), 1)).collect())
+    # Both ways: the window when groups are small enough, the numbering when one group is too large.
+    for bound in (1_000_000, 100):
+        got = close_versions(rows, "k", "s", "e", [F.col("tie").asc_nulls_first()], max_group_rows=bound)
+        assert as_bag(got.collect()) == want
