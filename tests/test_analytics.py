@@ -142,3 +142,20 @@ def test_customer_cohorts(spark):
     star = make_star(spark, facts, [product(1, "A")], [customer(1), customer(2)])
     got = [tuple(r) for r in trends.customer_cohorts(star).collect()]
     assert got == [(D(2024, 1, 1), 0, 1, 10), (D(2024, 1, 1), 1, 1, 10), (D(2024, 2, 1), 0, 1, 7), (D(2024, 2, 1), 12, 1, 1)]
+
+
+def test_shipping_performance(spark):
+    def line(order, day, ship, due):
+        return (order, 1, 1, day, ship, due, 10, 1, 10)
+
+    facts = [
+        line("S1", D(2024, 3, 1), D(2024, 3, 4), D(2024, 3, 10)),
+        line("S2", D(2024, 3, 5), D(2024, 3, 12), D(2024, 3, 10)),
+        line("S3", D(2024, 3, 9), D(2024, 3, 8), D(2024, 3, 20)),
+        line("S4", D(2024, 3, 9), None, D(2024, 3, 20)),
+        line("S5", None, D(2024, 3, 8), None),
+    ]
+    star = make_star(spark, facts, [product(1, "A")], [customer(1)])
+    got = [tuple(r) for r in trends.shipping_performance(star).collect()]
+    # Days to ship 3, 7 and -1 over three shipped lines: 9 div 3 = 3.
+    assert got == [(D(2024, 3, 1), 4, 3, 3, 1, 1)]

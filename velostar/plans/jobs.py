@@ -299,10 +299,18 @@ def sales_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.merge_sales(snapshot, delivered)
 
 
-# Further analyses of the same data: retention cohorts and the lateness of deliveries.
+# Further analyses of the same data: cohorts, regional months, shipping and delivery lateness.
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.customer_cohorts(star_from(spark, source_dir))
 
 
 def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.delivery_lateness(read_extract_lines(spark, source_dir))
+
+
+def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.revenue_by_country_month(star_from(spark, source_dir))
+
+
+def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.shipping_performance(star_from(spark, source_dir))

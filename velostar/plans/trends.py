@@ -162,6 +162,49 @@ def customer_cohorts(star: Star) -> DataFrame:
     )
 
 
+def revenue_by_country_month(star: Star) -> DataFrame:
+    """Monthly revenue per customer country with a running total that restarts every January.
+
+    The dated fact is aggregated per (customer, month) before the country is attached, so the join
+    sees at most one row per customer and month; unmatched lines fall in the NULL country.
+    """
+    per_customer = (
+        _dated(star.fact_sales)
+        .groupBy("customer_key", F.trunc("order_date", "month").alias("month_start"))
+        .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
+    )
+    with_country = attach(per_customer, star.customers, "customer_key", ["country"])
+    monthly = with_country.groupBy("country", "month_start").agg(F.sum("revenue").alias("revenue"))
+    ytd = Window.partitionBy("country", F.year("month_start")).orderBy("month_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.select("country", "month_start", "revenue", F.sum("revenue").over(ytd).alias("running_revenue")).orderBy(
+        F.col("country").asc_nulls_first(), "month_start"
+    )
+
+
+def shipping_performance(star: Star) -> DataFrame:
+    """Per order month: lines with a ship date, integer average days to ship, late and impossible shipments.
+
+    A shipment is late when it ships after its due date and impossible when it ships before the
+    order date; lines without a ship date count only in `lines`.
+    """
+    fact = _dated(star.fact_sales)
+    shipped = F.col("shipping_date").isNotNull()
+    days = F.datediff("shipping_date", "order_date")
+    return (
+        fact.groupBy(F.trunc("order_date", "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(shipped, 1)).alias("shipped_lines"),
+            int_div(F.sum(F.when(shipped, days.cast("long"))), F.count(F.when(shipped, 1))).alias("avg_days_to_ship"),
+            F.count(F.when(F.col("shipping_date") > F.col("due_date"), 1)).alias("late_lines"),
+            F.count(F.when(F.col("shipping_date") < F.col("order_date"), 1)).alias("shipped_before_order"),
+        )
+        .orderBy("month_start")
+    )
+
+
 # Reference SQL over the star (see gold.over_star).
 MONTHLY_SALES_TREND_SQL = over_star(
     """
@@ -281,3 +324,32 @@ GROUP BY 1, 2
 ORDER BY 1, 2
 """
 )
+
+REVENUE_BY_COUNTRY_MONTH_SQL = over_star(
+    """
+SELECT country, month_start, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY country, year(month_start) ORDER BY month_start
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_revenue
+FROM (
+    SELECT c.country, CAST(date_trunc('month', f.order_date) AS DATE) AS month_start,
+           CAST(sum(f.sales_amount) AS BIGINT) AS revenue
+    FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+    WHERE f.order_date IS NOT NULL
+    GROUP BY 1, 2
+) m
+ORDER BY country NULLS FIRST, month_start
+"""
+)
+
+SHIPPING_PERFORMANCE_SQL = over_star(
+    """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(shipping_date) AS BIGINT) AS shipped_lines,
+       CAST(sum(date_diff('day', order_date, shipping_date)) // nullif(count(shipping_date), 0) AS BIGINT) AS avg_days_to_ship,
+       CAST(count(*) FILTER (WHERE shipping_date > due_date) AS BIGINT) AS late_lines,
+       CAST(count(*) FILTER (WHERE shipping_date < order_date) AS BIGINT) AS shipped_before_order
+FROM fact_sales WHERE order_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+)
