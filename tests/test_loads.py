@@ -126,3 +126,24 @@ def test_malformed_csv_fails_the_load(spark, tmp_path):
         loads.load_bronze(spark, run, src)
     statuses = [r.status for r in run.store.audit(run.run_id).orderBy("seq").collect()]
     assert statuses == ["ok", "ok", "failed"]
+
+
+def test_gold_tables_are_published_together(spark, tmp_path, monkeypatch):
+    src = write_extracts(str(tmp_path / "src"))
+    root = str(tmp_path / "warehouse")
+    loads.refresh_warehouse(spark, loads.new_run(spark, root), src)
+    gold = ["dim_customers", "dim_products", "fact_sales", "report_customers", "report_products"]
+    before = {t: loads.new_run(spark, root).store.current("gold", t) for t in gold}
+
+    def broken_report(*args, **kwargs):
+        raise RuntimeError("report failed on purpose")
+
+    monkeypatch.setattr(reports, "report_products", broken_report)
+    run = loads.new_run(spark, root)
+    with pytest.raises(loads.LoadError):
+        loads.publish_gold(run)
+    # The dimensions and the fact were written but not published: all five stay at their old versions.
+    after = {t: loads.new_run(spark, root).store.current("gold", t) for t in gold}
+    assert after == before
+    audit = [(r.table_name, r.status) for r in run.store.audit(run.run_id).collect()]
+    assert audit == [("report_products", "failed")]

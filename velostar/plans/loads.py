@@ -43,6 +43,7 @@ class Run:
     run_id: str
     seq: int = 0
     pending: list = field(default_factory=list)
+    staged: list = field(default_factory=list)
 
     def load(self, layer: str, name: str, build: Callable[[], DataFrame]) -> int:
         """Build and replace one table, auditing the outcome; raises LoadError on failure."""
@@ -60,6 +61,33 @@ class Run:
         self.pending.append((self.run_id, self.seq, layer, name, rows, "ok", None, int(time.monotonic() - started)))
         return rows
 
+    def stage(self, layer: str, name: str, build: Callable[[], DataFrame]) -> tuple:
+        """Build and write one table without making it current; raises LoadError on failure.
+
+        The audit row is recorded when the staged tables are committed (`commit_staged`).
+        """
+        started = time.monotonic()
+        self.seq += 1
+        try:
+            record = self.store.stage(build(), layer, name)
+        except Exception as exc:
+            message = f"{type(exc).__name__}: {str(exc).strip().splitlines()[0] if str(exc).strip() else exc!r}"
+            self.pending.append(
+                (self.run_id, self.seq, layer, name, None, "failed", message[:2000], int(time.monotonic() - started))
+            )
+            self.flush()
+            raise LoadError(f"loading {layer}.{name} failed: {message}") from exc
+        self.staged.append((record, self.seq, int(time.monotonic() - started)))
+        return record
+
+    def commit_staged(self) -> None:
+        """Make every staged table current at once and audit them."""
+        self.store.commit([record for record, _, _ in self.staged])
+        for (layer, name, _, _, rows), seq, seconds in self.staged:
+            self.pending.append((self.run_id, seq, layer, name, rows, "ok", None, seconds))
+        self.staged = []
+        self.flush()
+
     def flush(self) -> None:
         """Append the audit rows recorded since the last flush (done after every layer)."""
         if self.pending:
@@ -101,7 +129,13 @@ def load_silver(run: Run, bronze: Bronze, as_of: date = AS_OF, loaded_at: dateti
 
 
 def publish_gold(run: Run, as_of: date = AS_OF) -> None:
-    """Write the dimensions, then the fact and reports built from the dimensions just written."""
+    """Write the dimensions, the fact and both reports, then make all five current together.
+
+    The fact and the reports are built from the dimension versions just written (read back from
+    their staged folders), so every key in them exists in the published dimensions. Nothing is
+    published until all five are written: a failure leaves the previous gold tables in place,
+    consistent with each other.
+    """
     store = run.store
     silver = {t: store.read("silver", t) for t in BRONZE_TABLES}
     built: list[Keyed] = []
@@ -110,30 +144,31 @@ def publish_gold(run: Run, as_of: date = AS_OF) -> None:
         built.append(keyed)
         return keyed.df
 
-    rows_c = run.load(
+    customers_rec = run.stage(
         "gold",
         "dim_customers",
         lambda: numbered(dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])),
     )
-    rows_p = run.load(
+    products_rec = run.stage(
         "gold", "dim_products", lambda: numbered(dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
     )
     # The written dimensions are read back from here on, so their numbering can be freed.
     for keyed in built:
         keyed.release()
-    customers = Keyed(store.read("gold", "dim_customers"), rows_c)
-    products = Keyed(store.read("gold", "dim_products"), rows_p)
+    spark = store.spark
+    customers = Keyed(spark.read.parquet(customers_rec[3]), customers_rec[4])
+    products = Keyed(spark.read.parquet(products_rec[3]), products_rec[4])
     # Sorting each written file by order date (no extra shuffle) lets Parquet row-group statistics
     # skip data for date-filtered analyses over the published fact.
-    run.load(
+    fact_rec = run.stage(
         "gold",
         "fact_sales",
         lambda: fact_sales(silver["crm_sales_details"], products, customers).sortWithinPartitions("order_date"),
     )
-    star = Star(customers, products, store.read("gold", "fact_sales"))
-    run.load("gold", "report_customers", lambda: reports.report_customers(star, as_of))
-    run.load("gold", "report_products", lambda: reports.report_products(star, as_of))
-    run.flush()
+    star = Star(customers, products, spark.read.parquet(fact_rec[3]))
+    run.stage("gold", "report_customers", lambda: reports.report_customers(star, as_of))
+    run.stage("gold", "report_products", lambda: reports.report_products(star, as_of))
+    run.commit_staged()
 
 
 def star_from_gold(store: TableStore) -> Star:
