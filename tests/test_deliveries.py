@@ -159,3 +159,20 @@ def test_delivery_lateness(spark):
     # Delivery 2 (arrived 2025-01-13): SO8 is dated 2023-06-15; delivery 9 re-sends it and is left out.
     assert (rows[2].lines, rows[2].late_lines, rows[2].late_revenue, rows[2].earliest_order_date) == (2, 1, 7, dt.date(2023, 6, 15))
     assert sorted(rows) == [1, 2]
+
+
+def test_stored_merges_are_idempotent_and_quarantine_rejects(spark, tmp_path):
+    lines = all_lines(spark)
+    run = loads.new_run(spark, str(tmp_path / "wh"))
+    snapshot = spark.createDataFrame([(1, "CM1", "Ann", "Lee", "S", "F", dt.date(2020, 1, 1))], CRM_CUST_INFO)
+    run.load("silver", "crm_cust_info", lambda: clean_customers(snapshot))
+    sales = spark.createDataFrame([("SO0", "P1", 1, 20240101, 20240102, 20240103, 5, 1, 5)], "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
+    run.load("silver", "crm_sales_details", lambda: clean_sales(sales))
+    first_c = sorted(map(tuple, deliveries.merge_customer_deliveries(run, lines).collect()))
+    first_s = sorted(map(repr, deliveries.merge_sales_deliveries(run, lines).collect()))
+    again_c = sorted(map(tuple, deliveries.merge_customer_deliveries(run, lines).collect()))
+    again_s = sorted(map(repr, deliveries.merge_sales_deliveries(run, lines).collect()))
+    assert first_c == again_c and first_s == again_s
+    assert len(first_c) == 2 and len(first_s) == 5
+    rejects = {(r.batch_id, r.line_id) for r in run.store.read_deliveries("bronze", "extract_quarantine").collect()}
+    assert rejects == {(1, 103), (1, 104), (1, 105), (1, 106), (1, 107), (1, 202), (1, 203)}

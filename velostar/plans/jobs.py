@@ -282,21 +282,25 @@ def extract_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    current = clean_customers(read_table(spark, source_dir, "crm_cust_info"))
-    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.CUSTOMERS_FILE, first_only=False)
-    return deliveries.upsert_customers(current, delivered.drop("line_id", "received_at", "batch_id"))
+    """Store silver customers from the snapshot, then merge every delivered revision into it."""
+    run = loads.new_run(spark)
+    run.load("silver", "crm_cust_info", lambda: clean_customers(read_table(spark, source_dir, "crm_cust_info")))
+    return deliveries.merge_customer_deliveries(run, read_extract_lines(spark, source_dir))
 
 
 def product_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge delivered product versions into the history and store the re-closed silver products."""
+    run = loads.new_run(spark)
     history = read_table(spark, source_dir, "crm_prd_info").withColumn("line_id", F.lit(None).cast("long"))
-    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.PRODUCTS_FILE, first_only=False)
-    return deliveries.merge_product_versions(history, delivered.drop("received_at", "batch_id"))
+    return deliveries.merge_product_deliveries(run, history, read_extract_lines(spark, source_dir))
 
 
 def sales_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    snapshot = clean_sales(read_table(spark, source_dir, "crm_sales_details"))
-    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.SALES_FILE, first_only=True)
-    return deliveries.merge_sales(snapshot, delivered)
+    """Store silver sales from the snapshot, then add each first delivery's cleansed lines once."""
+    run = loads.new_run(spark)
+    run.load("silver", "crm_sales_details", lambda: clean_sales(read_table(spark, source_dir, "crm_sales_details")))
+    run.flush()
+    return deliveries.merge_sales_deliveries(run, read_extract_lines(spark, source_dir))
 
 
 # Further analyses of the same data: cohorts, regional months, shipping and delivery lateness.
