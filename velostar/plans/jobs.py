@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.plans import deliveries, estimates, explore, loads, profile, quality, reports, trends
+from velostar.plans import deliveries, estimates, explore, gold, loads, profile, quality, reports, trends
 from velostar.plans.gold import Star, build_star
 from velostar.plans.silver import (
     Silver,
@@ -31,7 +31,7 @@ def silver_from(spark: SparkSession, source_dir: str) -> Silver:
 
 
 def star_from(spark: SparkSession, source_dir: str) -> Star:
-    """The star built from the raw tables of `source_dir` (dimensions are checkpointed)."""
+    """The star built from the raw tables of `source_dir` (the dimensions' numbering is persisted)."""
     return build_star(silver_from(spark, source_dir))
 
 
@@ -63,16 +63,12 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 # Star schema.
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = silver_from(spark, source_dir)
-    from velostar.plans.gold import dim_customers as build
-
-    return build(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101).df
+    return gold.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101).df
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = silver_from(spark, source_dir)
-    from velostar.plans.gold import dim_products as build
-
-    return build(silver.crm_prd_info, silver.erp_px_cat_g1v2).df
+    return gold.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2).df
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
