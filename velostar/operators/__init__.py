@@ -5,7 +5,7 @@ from velostar.operators.versions import close_versions
 from velostar.operators.keys import Keyed, with_surrogate_key
 from velostar.operators.joins import lookup_join, salted_left_join, estimated_bytes
 from velostar.operators.ranking import magnitude, rank_n
-from velostar.operators.storage import reliable_checkpoint, shared_dir
+from velostar.operators.storage import shared_dir
 
 __all__ = [
     "keep_latest",
@@ -17,6 +17,5 @@ __all__ = [
     "estimated_bytes",
     "magnitude",
     "rank_n",
-    "reliable_checkpoint",
     "shared_dir",
 ]

@@ -1,10 +1,10 @@
-"""Cutting lineage in the cluster's shared checkpoint folder."""
+"""The cluster's shared folder for checkpoints, warehouse runs and stream state."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,13 +34,3 @@ def _context(spark: SparkSession):
     except Exception:
         # Spark Connect sessions have no SparkContext; the server's checkpoint folder applies.
         return None
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize `df` in the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed it, unlike a local
-    checkpoint or a cache.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
