@@ -20,8 +20,17 @@ from pyspark.sql import functions as F
 from velostar import AS_OF, LOADED_AT
 from velostar.operators import Keyed, shared_dir
 from velostar.plans import reports
-from velostar.plans.gold import Star, dim_customers, dim_products, fact_sales
-from velostar.plans.silver import build_silver
+from velostar.plans.gold import Star, dim_customers, dim_products, fact_sales, over_star
+from velostar.plans.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL
+from velostar.plans.silver import (
+    SILVER_CATEGORIES_SQL,
+    SILVER_CUSTOMERS_SQL,
+    SILVER_DEMOGRAPHICS_SQL,
+    SILVER_LOCATIONS_SQL,
+    SILVER_PRODUCTS_SQL,
+    SILVER_SALES_SQL,
+    build_silver,
+)
 from velostar.sources.csv import read_extract
 from velostar.sources.schemas import BRONZE_TABLES
 from velostar.sources.store import TableStore
@@ -205,6 +214,36 @@ def refresh_warehouse(
     return run.counts()
 
 
+# Reference SQL of the rows each load writes, over the bronze tables.
+def row_counts_sql(layer: str | None, tables: list[tuple[str, str]]) -> str:
+    prefix = f"'{layer}' AS layer, " if layer else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {prefix}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) t" for name, sql in tables
+    )
+
+
+SILVER_TABLE_SQL = [
+    ("crm_cust_info", SILVER_CUSTOMERS_SQL),
+    ("crm_prd_info", SILVER_PRODUCTS_SQL),
+    ("crm_sales_details", SILVER_SALES_SQL),
+    ("erp_loc_a101", SILVER_LOCATIONS_SQL),
+    ("erp_cust_az12", SILVER_DEMOGRAPHICS_SQL),
+    ("erp_px_cat_g1v2", SILVER_CATEGORIES_SQL),
+]
+
+GOLD_TABLE_SQL = [
+    ("dim_customers", over_star("SELECT * FROM dim_customers")),
+    ("dim_products", over_star("SELECT * FROM dim_products")),
+    ("fact_sales", over_star("SELECT * FROM fact_sales")),
+    ("report_customers", REPORT_CUSTOMERS_SQL),
+    ("report_products", REPORT_PRODUCTS_SQL),
+]
+
+SILVER_LOAD_SQL = row_counts_sql(None, SILVER_TABLE_SQL)
+
+GOLD_PUBLISH_SQL = row_counts_sql(None, GOLD_TABLE_SQL)
+
+
 __all__ = [
     "LoadError",
     "Run",
