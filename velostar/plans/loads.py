@@ -130,11 +130,15 @@ def bronze_from_store(run: Run) -> Bronze:
 
 
 def load_silver(run: Run, bronze: Bronze, as_of: date = AS_OF, loaded_at: datetime = LOADED_AT) -> None:
-    """Replace the six silver tables, each stamped with `loaded_at`."""
+    """Replace the six silver tables, each stamped with `loaded_at`, as one set.
+
+    All six are written first and then made current by one commit record, so a failure leaves the
+    previous silver tables readable and consistent with each other.
+    """
     silver = build_silver(bronze, as_of, loaded_at).as_dict()
     for table, df in silver.items():
-        run.load("silver", table, lambda d=df: d)
-    run.flush()
+        run.stage("silver", table, lambda d=df: d)
+    run.commit_staged()
 
 
 def publish_gold(run: Run, as_of: date = AS_OF) -> None:
