@@ -146,4 +146,9 @@ def test_gold_tables_are_published_together(spark, tmp_path, monkeypatch):
     after = {t: loads.new_run(spark, root).store.current("gold", t) for t in gold}
     assert after == before
     audit = [(r.table_name, r.status) for r in run.store.audit(run.run_id).collect()]
-    assert audit == [("report_products", "failed")]
+    assert sorted(audit) == [(t, "failed") for t in gold]
+    # A retry on the same run publishes all five.
+    monkeypatch.undo()
+    loads.publish_gold(run)
+    retried = {t: loads.new_run(spark, root).store.current("gold", t) for t in gold}
+    assert all(retried[t] != before[t] for t in gold)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from velostar.functions import int_div, round_half_away_units
 from velostar.operators import lookup_join
-from velostar.sources.tables import spread
 
 pairs = st.lists(
     st.tuples(st.integers(-(10**15), 10**15), st.integers(-(10**6), 10**6)),
@@ -48,23 +47,12 @@ def test_int_div_and_rounding_match_exact_arithmetic(spark, rows):
         assert r.r == exact_round(r.n, r.d, 2), (r.n, r.d)
 
 
-def test_spread_only_when_partitions_are_scarce(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = str(tmp_path / "one")
-    spark.range(100).coalesce(1).write.parquet(one_file)
-    many_files = str(tmp_path / "many")
-    spark.range(1000).repartition(cores * 2).write.parquet(many_files)
-    assert spread(spark.read.parquet(one_file)).rdd.getNumPartitions() == cores
-    many = spark.read.parquet(many_files)
-    assert spread(many) is many
-
-
-def test_lookup_join_picks_broadcast_or_salted_shuffle(spark):
+def test_lookup_join_picks_broadcast_or_shuffle(spark):
     fact = spark.range(200).select(F.col("id").alias("line"), (F.col("id") % 3).alias("fk"))
     dim = spark.range(3).select(F.col("id").alias("dk"), F.col("id").cast("string").alias("attr"))
     small = lookup_join(fact, dim, "fk", "dk", dim_rows=3)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small and "Generate" not in small
-    large = lookup_join(fact, dim, "fk", "dk", dim_rows=3, max_broadcast_bytes=0, hot_key_rows=10)
+    large = lookup_join(fact, dim, "fk", "dk", dim_rows=3, max_broadcast_bytes=0)
     plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "Generate explode" in plan
+    assert "_spread" in plan and plan.count("Range (0, 200") == 1
     assert large.count() == 200

@@ -135,7 +135,7 @@ def test_salted_join_equals_plain_join(spark):
         [("HOT", "hot-a"), ("HOT", "hot-b"), ("K3", "three"), ("K9", "nine"), (None, "null-key")], "dk string, attr string"
     )
     plain = fact.join(dim, fact["fk"] == dim["dk"], "left").select("line", "attr")
-    salted = lookup_join(fact, dim, "fk", "dk", dim_rows=5, max_broadcast_bytes=0, salts=7, hot_key_rows=100).select(
+    salted = lookup_join(fact, dim, "fk", "dk", dim_rows=5, max_broadcast_bytes=0).select(
         "line", "attr"
     )
     broadcast = lookup_join(fact, dim, "fk", "dk", dim_rows=5).select("line", "attr")
@@ -211,7 +211,14 @@ def test_close_versions_with_a_hot_key_matches_a_window(spark):
     )
     w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), F.col("tie").asc_nulls_first())
     want = as_bag(rows.withColumn("e", F.date_sub(F.to_date(F.lead("s").over(w)), 1)).collect())
-    # Both ways: the window when groups are small enough, the numbering when one group is too large.
-    for bound in (1_000_000, 100):
-        got = close_versions(rows, "k", "s", "e", [F.col("tie").asc_nulls_first()], max_group_rows=bound)
-        assert as_bag(got.collect()) == want
+    got = close_versions(rows, "k", "s", "e", [F.col("tie").asc_nulls_first()])
+    assert as_bag(got.collect()) == want
+
+
+def test_average_selling_price_rounds_halves_away_from_zero(spark):
+    from velostar.plans.reports import line_price
+
+    rows = [("a", 1, 20), ("b", 17, 20), ("b", 3, 20), ("c", -1, 20), ("d", 23, 23), ("d", 11, 10), ("e", None, 3), ("e", 5, 0)]
+    df = spark.createDataFrame(rows, "k string, s int, q int").groupBy("k").agg(F.avg(line_price("s", "q")).alias("p"))
+    got = {r.k: r.p for r in df.select("k", F.round(F.round("p", 9), 1).cast("double").alias("p")).collect()}
+    assert got == {"a": 0.1, "b": 0.5, "c": -0.1, "d": 1.1, "e": None}

@@ -3,7 +3,7 @@
 from velostar.operators.dedup import keep_latest
 from velostar.operators.versions import close_versions
 from velostar.operators.keys import Keyed, with_surrogate_key
-from velostar.operators.joins import lookup_join, salted_left_join, estimated_bytes
+from velostar.operators.joins import lookup_join, spread_left_join, estimated_bytes
 from velostar.operators.ranking import magnitude, rank_n
 from velostar.operators.storage import shared_dir
 
@@ -13,7 +13,7 @@ __all__ = [
     "Keyed",
     "with_surrogate_key",
     "lookup_join",
-    "salted_left_join",
+    "spread_left_join",
     "estimated_bytes",
     "magnitude",
     "rank_n",

@@ -1,13 +1,10 @@
-"""Left lookups of dimension rows, with a size-checked broadcast and salting of hot keys.
+"""Left lookups of dimension rows, with a size-checked broadcast.
 
 A fact table looks up attributes in a dimension on a business or surrogate key. When the dimension
 is provably small (its row count times a conservative row width is under the broadcast limit), it
-is broadcast and the fact is not shuffled at all. Otherwise both sides are shuffled on the key; to
-keep one hot key (a best-selling product, the NULL key of unmatched lines) from landing in a single
-task, the fact rows of the hottest keys, and of NULL keys, are spread over `salts` buckets by a
-deterministic hash of the row, and only the dimension rows of those hot keys are replicated per
-bucket. The hot-key list is capped, so its broadcast has a fixed bound; keys beyond the cap still
-join exactly through the ordinary shuffle, where adaptive skew handling can split them further.
+is broadcast and the fact is not shuffled at all. Otherwise both sides are shuffled on the key and on a
+hash of it. Rows without a key, which match nothing, get a hash of the whole row instead, so they
+spread over all tasks; the partitions of other hot keys are split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -47,9 +44,6 @@ def lookup_join(
     dim_rows: int | None = None,
     max_broadcast_bytes: int | None = None,
     spread_hot_keys: bool = True,
-    salts: int = 16,
-    hot_key_rows: int = 1_000_000,
-    max_hot_keys: int = 1024,
 ) -> DataFrame:
     """Left-join every `dim` row whose `dim_key` equals the fact row's `fact_key`.
 
@@ -69,49 +63,15 @@ def lookup_join(
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
     if not spread_hot_keys:
         return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
-    return salted_left_join(fact, dim, fact_key, dim_key, salts, hot_key_rows, max_hot_keys)
+    return spread_left_join(fact, dim, fact_key, dim_key)
 
 
-def salted_left_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    salts: int,
-    hot_key_rows: int,
-    max_hot_keys: int,
-) -> DataFrame:
-    """Shuffle left join that spreads hot and NULL fact keys over `salts` buckets."""
-    hot = (
-        fact.groupBy(F.col(fact_key).alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_hot_rows"))
-        .filter(F.col("_hot_key").isNotNull() & (F.col("_hot_rows") >= hot_key_rows))
-        .orderBy(F.col("_hot_rows").desc())
-        .limit(max_hot_keys)
-        .select("_hot_key", F.lit(True).alias("_is_hot"))
-    )
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))
-    fact_salted = (
-        fact.join(F.broadcast(hot), F.col(fact_key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_is_hot") | F.col(fact_key).isNull(), spread).otherwise(F.lit(0)).cast("int"),
-        )
-        .drop("_hot_key", "_is_hot")
-    )
-    dim_salted = (
-        dim.join(F.broadcast(hot), F.col(dim_key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_dim_salt",
-            F.explode(
-                F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_hot_key", "_is_hot")
-    )
-    joined = fact_salted.join(
-        dim_salted,
-        (fact_salted[fact_key] == dim_salted[dim_key]) & (fact_salted["_salt"] == dim_salted["_dim_salt"]),
-        "left",
-    )
-    return joined.drop("_salt", "_dim_salt")
+def spread_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+    """Shuffle left join that deals fact rows with a NULL key evenly."""
+    kind = dim.schema[dim_key].dataType
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    key = F.xxhash64(F.col(fact_key).cast(kind))
+    left = fact.withColumn("_spread", F.when(F.col(fact_key).isNull(), row).otherwise(key))
+    right = dim.withColumn("_dim_spread", F.xxhash64(dim_key))
+    matches = (left[fact_key] == right[dim_key]) & (left["_spread"] == right["_dim_spread"])
+    return left.join(right, matches, "left").drop("_spread", "_dim_spread")

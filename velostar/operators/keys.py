@@ -3,15 +3,12 @@
 A global `row_number()` sends every row to one task. Instead the rows are range-partitioned on the
 full sort key (Spark samples the key to choose balanced bounds, so no partition holds more than its
 share unless one sort key value does), sorted within each partition and numbered locally.
-Per-partition row counts, one number per partition, become running offsets held as a literal map;
+Per-partition row counts, one number per partition, become running offsets held as a literal array;
 the key is offset + local position + 1.
 
-The numbered partitions are persisted before they are counted, so every consumer (the counts, the
-fact's lookup, the reports' attribute joins) reads the same partition contents. Re-running the
-range exchange in another plan could sample different bounds and number the rows differently. A
-block lost with an executor is recomputed from the same exchange and partitioner, so the counts per
-partition cannot change; only rows tied on the whole sort key, which the callers make identical
-rows by sorting on every column, could trade keys.
+The numbered partitions are written to the shared checkpoint folder before they are counted, so that
+every consumer reads the same numbering: running the range exchange again could sample other bounds
+and number the rows differently.
 """
 
 from __future__ import annotations
@@ -19,26 +16,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velostar.operators.storage import shared_dir
 
 @dataclass(frozen=True)
 class Keyed:
-    """A DataFrame with its surrogate key column and its exact row count.
-
-    `cached` is the persisted numbering behind `df`, when there is one; `release()` frees it once
-    every result built from `df` has been computed or written.
-    """
+    """A DataFrame with its surrogate key column and its exact row count."""
 
     df: DataFrame
     rows: int
-    cached: DataFrame | None = None
 
     def release(self) -> None:
-        if self.cached is not None:
-            self.cached.unpersist()
+        """Nothing to free: the numbering lives in the checkpoint folder, which Spark's cleaner looks after."""
 
 
 POSITION_BITS = 33
@@ -62,18 +53,15 @@ def with_surrogate_key(
         .sortWithinPartitions(*order_by)
         .withColumn("_key_part", F.spark_partition_id())
         .withColumn("_key_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << POSITION_BITS) - 1)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # One job fills the persisted partitions and returns their sizes: at most one number per partition.
+    shared_dir(spark)
+    local = local.checkpoint()
+    # At most one number per partition.
     sizes = dict(local.groupBy("_key_part").agg(F.count(F.lit(1))).collect())
-    offsets, running = {}, 0
-    for part in sorted(sizes):
-        offsets[part] = running
-        running += sizes[part]
-    if offsets:
-        offset_of = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-        offset = F.element_at(offset_of, F.col("_key_part"))
-    else:
-        offset = F.lit(0)
+    offsets, running = [], 0
+    for part in range(max(sizes, default=0) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    offset = F.get(F.array(*[F.lit(x).cast("long") for x in offsets]), F.col("_key_part"))
     keyed = local.withColumn(name, (offset + F.col("_key_pos") + 1).cast("long")).drop("_key_part", "_key_pos")
-    return Keyed(keyed, running, local)
+    return Keyed(keyed, running)

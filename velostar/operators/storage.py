@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
-    When the session has none (a local session, as in tests), a fresh folder is created and set
+    When the session has none (a local session, as in tests), a fresh folder, on a cluster inside the warehouse, is created and set
     as the session's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -22,7 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="velostar-checkpoints-")
+    if sc is not None and sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="velostar-checkpoints-")
+    else:
+        # On a cluster, a folder of this machine would be out of the executors' sight.
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/velostar-checkpoints-{uuid.uuid4().hex}"
     if sc is not None:
         sc.setCheckpointDir(folder)
     return folder

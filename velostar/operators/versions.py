@@ -4,40 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.operators.keys import with_surrogate_key
 
 
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-"""Largest number of versions of one key that a single window task is allowed to sort."""
-
-
 def close_versions(
     df: DataFrame,
     key: str,
     start: str,
     end: str,
     tie_breakers: Sequence[Column] = (),
-    max_group_rows: int = MAX_WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Add `end`: the day before the next version of the same key starts; NULL for the newest.
 
     Versions are ordered by start (NULL first) and then `tie_breakers`; NULL keys form one group.
 
-    A window partitioned by the key sorts all versions of one key in one task. When the table, or
-    else its largest key group, is within `max_group_rows`, the window is used.
-    Otherwise (a hot key, or many NULL keys) every row is numbered by (key, start, tie breakers)
-    with range partitioning, which splits even a single key's rows across partitions, and a row's
-    next version is the row numbered one higher if it has the same key: an equi-join on a unique
-    number, evenly spread.
+    Every row is numbered by (key, start, tie breakers) with range partitioning, which splits even a
+    single key's rows across partitions. A row's next version is the row numbered one higher if it has
+    the same key: an equi-join on a unique number, evenly spread.
     """
-    # A table within the bound cannot hold a larger group; only bigger tables are grouped to check.
-    small = df.count() <= max_group_rows
-    if small or (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0] or 0) <= max_group_rows:
-        w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), *tie_breakers)
-        return df.withColumn(end, F.date_sub(F.to_date(F.lead(start).over(w)), 1))
     order = [F.col(key).asc_nulls_first(), F.col(start).asc_nulls_first(), *tie_breakers]
     numbered = with_surrogate_key(df, "_version_seq", order).df
     following = numbered.select(

@@ -21,7 +21,6 @@ from velostar import AS_OF, LOADED_AT
 from velostar.operators import Keyed, shared_dir
 from velostar.plans import reports
 from velostar.plans.gold import Star, dim_customers, dim_products, fact_sales, over_star
-from velostar.plans.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL
 from velostar.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -61,9 +60,9 @@ class Run:
         try:
             rows = self.store.replace(build(), layer, name)
         except Exception as exc:
-            message = f"{type(exc).__name__}: {str(exc).strip().splitlines()[0] if str(exc).strip() else exc!r}"
+            message = f"{type(exc).__name__}: {str(exc).strip() or repr(exc)}"
             self.pending.append(
-                (self.run_id, self.seq, layer, name, None, "failed", message[:2000], int(time.monotonic() - started))
+                (self.run_id, self.seq, layer, name, None, "failed", message, int(time.monotonic() - started))
             )
             self.flush()
             raise LoadError(f"loading {layer}.{name} failed: {message}") from exc
@@ -80,9 +79,13 @@ class Run:
         try:
             record = self.store.stage(build(), layer, name)
         except Exception as exc:
-            message = f"{type(exc).__name__}: {str(exc).strip().splitlines()[0] if str(exc).strip() else exc!r}"
+            message = f"{type(exc).__name__}: {str(exc).strip() or repr(exc)}"
+            # Tables staged before are not published either; they must not be committed by a later layer.
+            for (_, staged, _, _, _), seq, seconds in self.staged:
+                self.pending.append((self.run_id, seq, layer, staged, None, "failed", f"not published: {name} failed", seconds))
+            self.staged = []
             self.pending.append(
-                (self.run_id, self.seq, layer, name, None, "failed", message[:2000], int(time.monotonic() - started))
+                (self.run_id, self.seq, layer, name, None, "failed", message, int(time.monotonic() - started))
             )
             self.flush()
             raise LoadError(f"loading {layer}.{name} failed: {message}") from exc
@@ -239,8 +242,8 @@ GOLD_TABLE_SQL = [
     ("dim_customers", over_star("SELECT * FROM dim_customers")),
     ("dim_products", over_star("SELECT * FROM dim_products")),
     ("fact_sales", over_star("SELECT * FROM fact_sales")),
-    ("report_customers", REPORT_CUSTOMERS_SQL),
-    ("report_products", REPORT_PRODUCTS_SQL),
+    ("report_customers", over_star("SELECT DISTINCT customer_key FROM fact_sales WHERE order_date IS NOT NULL")),
+    ("report_products", over_star("SELECT DISTINCT product_key FROM fact_sales WHERE order_date IS NOT NULL")),
 ]
 
 SILVER_LOAD_SQL = row_counts_sql(None, SILVER_TABLE_SQL)
