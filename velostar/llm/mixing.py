@@ -27,12 +27,17 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def topic_of(text: Column, topic_words: dict[str, str] = TOPIC_WORDS) -> Column:
-    """The topic whose words occur most often; the first one listed wins ties."""
-    counts = {t: F.coalesce(F.regexp_count(text, F.lit(rf"(?i)\b(?:{w})\b")), F.lit(0)) for t, w in topic_words.items()}
-    options = F.array(*[F.struct(n.alias("n"), F.lit(-i).alias("first"), F.lit(t).alias("topic")) for i, (t, n) in enumerate(counts.items())])
-    best = F.array_max(options)
-    return F.when(best["n"] > 0, best["topic"]).otherwise("general")
+def _topic_pattern(words: str) -> Column:
+    return F.lit(rf"(?i)\b(?:{words})\b")
+
+
+def with_topic(docs: DataFrame, text_col: str, topic_words: dict[str, str] = TOPIC_WORDS) -> DataFrame:
+    """`docs` with the `topic` whose words occur most often in the text; the first one listed wins ties."""
+    # One pass over the text finds the words of all topics; only these are told apart.
+    found = docs.withColumn("__words", F.concat_ws(" ", F.regexp_extract_all(text_col, _topic_pattern("|".join(topic_words.values())), F.lit(0))))
+    counts = [F.struct(F.regexp_count("__words", _topic_pattern(w)).alias("n"), F.lit(-i).alias("first"), F.lit(t).alias("topic")) for i, (t, w) in enumerate(topic_words.items())]
+    best = F.array_max(F.array(*counts))
+    return found.withColumn("topic", F.when(F.col("__words") != "", best["topic"]).otherwise("general")).drop("__words")
 
 
 def tempered_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame:
@@ -82,7 +87,7 @@ def mix_documents(
     """
     plain = docs.drop("topic", "n_tokens", "probability", "sampled")
     keys = {c: f"__{c}" for c in exponents}
-    counted = plain.withColumn("n_tokens", token_count(F.col(text_col))).withColumn("topic", topic_of(F.col(text_col)))
+    counted = with_topic(plain, text_col).withColumn("n_tokens", token_count(F.col(text_col)))
     counted = counted.withColumns({k: F.coalesce(F.col(c).cast("string"), F.lit(MISSING)) for c, k in keys.items()})
     cells = cut(counted.groupBy(*keys.values()).agg(F.sum("n_tokens").alias("tokens")))
     weights = rake(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()})
