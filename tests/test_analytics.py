@@ -61,7 +61,7 @@ def test_yearly_performance_against_average_and_previous_year(spark):
 def test_cost_bands(spark):
     costs = [-1, 0, 750, 751, 1500, 1501, None]
     star = make_star(spark, [], [product(i + 1, f"N{i}", c) for i, c in enumerate(costs)])
-    got = {r.product_name: (r.segment, r.products_in_segment) for r in trends.product_cost_segments(star).collect()}
+    got = {r.product_name: (r.segment, r.products_in_segment) for r in trends.product_cost_segments(star.dim_products).collect()}
     assert [got[f"N{i}"][0] for i in range(7)] == [None, "LOW", "LOW", "MEDIUM", "MEDIUM", "HIGH", None]
     assert got["N0"][1] == 2 and got["N1"][1] == 2 and got["N5"][1] == 1
 

@@ -2,7 +2,8 @@
 
 Measures over the fact are aggregated on the fact's own keys first (one partial aggregation, no
 shuffle of fact rows for a join) and only then joined to the dimension attributes they are reported
-by; the joined input is at most one row per dimension key.
+by; the joined input is at most one row per dimension key. Queries on one dimension alone take its rows,
+which need no surrogate keys.
 """
 
 from __future__ import annotations
@@ -24,20 +25,20 @@ def attach(per_key: DataFrame, dim: Keyed, key: str, columns: list[str]) -> Data
     return lookup_join(per_key, d, key, "_dim_key", dim_rows=dim.rows, spread_hot_keys=False).drop("_dim_key")
 
 
-def distinct_countries(star: Star) -> DataFrame:
+def distinct_countries(customers: DataFrame) -> DataFrame:
     """Countries of the customer dimension, as stored; NULL for customers without a location."""
-    return star.dim_customers.select("country").distinct()
+    return customers.select("country").distinct()
 
 
-def product_hierarchy(star: Star) -> DataFrame:
+def product_hierarchy(products: DataFrame) -> DataFrame:
     """Distinct category, subcategory and product name, sorted with NULLs first."""
     cols = ["category", "subcategory", "product_name"]
-    return star.dim_products.select(*cols).distinct().orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    return products.select(*cols).distinct().orderBy(*[F.col(c).asc_nulls_first() for c in cols])
 
 
-def customer_age_range(star: Star, as_of: date = AS_OF) -> DataFrame:
+def customer_age_range(customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Ages of the oldest and youngest customer, counting calendar years only."""
-    return star.dim_customers.agg(
+    return customers.agg(
         years_between_calendar(F.min("birthdate"), F.lit(as_of)).alias("oldest_age"),
         years_between_calendar(F.max("birthdate"), F.lit(as_of)).alias("youngest_age"),
     )
@@ -100,20 +101,20 @@ def kpi_summary(star: Star) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def customers_by_country(star: Star) -> DataFrame:
-    return magnitude(star.dim_customers, "country", F.count(F.lit(1)), "total_customers")
+def customers_by_country(customers: DataFrame) -> DataFrame:
+    return magnitude(customers, "country", F.count(F.lit(1)), "total_customers")
 
 
-def customers_by_gender(star: Star) -> DataFrame:
-    return magnitude(star.dim_customers, "gender", F.count(F.lit(1)), "total_customers")
+def customers_by_gender(customers: DataFrame) -> DataFrame:
+    return magnitude(customers, "gender", F.count(F.lit(1)), "total_customers")
 
 
-def products_by_category(star: Star) -> DataFrame:
-    return magnitude(star.dim_products, "category", F.count(F.lit(1)), "total_products")
+def products_by_category(products: DataFrame) -> DataFrame:
+    return magnitude(products, "category", F.count(F.lit(1)), "total_products")
 
 
-def avg_cost_by_category(star: Star) -> DataFrame:
-    return magnitude(star.dim_products, "category", int_avg("cost"), "avg_cost")
+def avg_cost_by_category(products: DataFrame) -> DataFrame:
+    return magnitude(products, "category", int_avg("cost"), "avg_cost")
 
 
 def _per_product(fact: DataFrame, measure: Column, name: str) -> DataFrame:

@@ -68,8 +68,8 @@ FACT_COLUMNS = [
 ]
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Keyed:
-    """Customers with ERP birth date, gender and country, numbered by customer id.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customers with ERP birth date, gender and country, without surrogate keys.
 
     Every ERP row whose id matches the customer key joins, so a repeated ERP id repeats the
     customer. CRM gender wins unless it is `n/a`; then ERP gender; then `n/a`.
@@ -90,7 +90,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     l = locations.select(join_key("cid").alias("_loc_join"), F.col("cntry").alias("country"))
     joined = lookup_join(c, d, "_cust_join", "_demo_join")
     joined = lookup_join(joined, l, "_cust_join", "_loc_join")
-    rows = joined.select(
+    return joined.select(
         "customer_id",
         "customer_number",
         "first_name",
@@ -101,6 +101,11 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         "birthdate",
         "create_date",
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Keyed:
+    """The rows of `customer_rows`, numbered by customer id."""
+    rows = customer_rows(customers, demographics, locations)
     order = [F.col("customer_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first()
         for c in ["customer_number", "first_name", "last_name", "country", "marital_status", "gender", "birthdate", "create_date"]
@@ -109,8 +114,8 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return Keyed(keyed.df.select(*CUSTOMER_COLUMNS), keyed.rows)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
-    """Open product versions with their category, numbered by start date, product number and id."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Open product versions with their category, without surrogate keys."""
     p = products.filter(F.col("prd_end_dt").isNull()).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -127,12 +132,16 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
         F.col("subcat").alias("subcategory"),
         "maintenance",
     )
-    joined = lookup_join(p, g, "_prd_cat_join", "_cat_join")
+    return lookup_join(p, g, "_prd_cat_join", "_cat_join").select(*PRODUCT_COLUMNS[1:])
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
+    """The rows of `product_rows`, numbered by start date, product number and id."""
     order = [F.col(c).asc_nulls_first() for c in ["start_date", "product_number", "product_id"]] + [
         F.col(c).asc_nulls_first()
         for c in ["product_name", "category_id", "category", "subcategory", "maintenance", "cost", "product_line"]
     ]
-    keyed = with_surrogate_key(joined.select(*PRODUCT_COLUMNS[1:]), "product_key", order)
+    keyed = with_surrogate_key(product_rows(products, categories), "product_key", order)
     return Keyed(keyed.df.select(*PRODUCT_COLUMNS), keyed.rows)
 
 

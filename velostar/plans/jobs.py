@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.plans import deliveries, estimates, explore, gold, loads, profile, quality, reports, trends
+from velostar.plans import deliveries, estimates, explore, gold, loads, prices, profile, quality, reports, trends
 from velostar.plans.gold import Star, build_star
 from velostar.plans.silver import (
     Silver,
@@ -35,6 +35,16 @@ def star_from(spark: SparkSession, source_dir: str) -> Star:
     return build_star(silver_from(spark, source_dir))
 
 
+def customers_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of the customer dimension without keys, which only the fact needs."""
+    return gold.customer_rows(*[f(spark, source_dir) for f in (silver_customers, silver_demographics, silver_locations)])
+
+
+def products_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of the product dimension without keys."""
+    return gold.product_rows(silver_products(spark, source_dir), silver_categories(spark, source_dir))
+
+
 # Silver tables.
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_customers(read_table(spark, source_dir, "crm_cust_info"))
@@ -81,15 +91,15 @@ def fact_unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Exploration.
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.distinct_countries(star_from(spark, source_dir))
+    return explore.distinct_countries(customers_from(spark, source_dir))
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.product_hierarchy(star_from(spark, source_dir))
+    return explore.product_hierarchy(products_from(spark, source_dir))
 
 
 def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customer_age_range(star_from(spark, source_dir))
+    return explore.customer_age_range(customers_from(spark, source_dir))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,19 +119,19 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customers_by_country(star_from(spark, source_dir))
+    return explore.customers_by_country(customers_from(spark, source_dir))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.customers_by_gender(star_from(spark, source_dir))
+    return explore.customers_by_gender(customers_from(spark, source_dir))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.products_by_category(star_from(spark, source_dir))
+    return explore.products_by_category(products_from(spark, source_dir))
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.avg_cost_by_category(star_from(spark, source_dir))
+    return explore.avg_cost_by_category(products_from(spark, source_dir))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,13 +172,23 @@ def category_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.product_cost_segments(star_from(spark, source_dir))
+    return trends.product_cost_segments(products_from(spark, source_dir))
 
 
 def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.customer_segment_counts(star_from(spark, source_dir))
 
 
+# Prices over time.
+def product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.product_version_history(read_table(spark, source_dir, "crm_prd_info"))
+
+
+def monthly_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    versions, categories = read_table(spark, source_dir, "crm_prd_info"), silver_categories(spark, source_dir)
+    return prices.monthly_category_margin(silver_sales(spark, source_dir), versions, categories)
+
+
 # Reports.
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_customers(star_from(spark, source_dir))

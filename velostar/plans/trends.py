@@ -104,13 +104,13 @@ def cost_segment(cost) -> F.Column:
     return F.when(c < 0, None).when(c <= 750, "LOW").when(c <= 1500, "MEDIUM").when(c > 1500, "HIGH")
 
 
-def product_cost_segments(star: Star) -> DataFrame:
+def product_cost_segments(products: DataFrame) -> DataFrame:
     """Every current product with its cost band and the number of named products in that band.
 
     The band counts are a grouped aggregate (at most four rows) joined back by broadcast with a
     null-safe key, instead of a window with only four partitions.
     """
-    rows = star.dim_products.select("product_name", "cost", cost_segment("cost").alias("segment"))
+    rows = products.select("product_name", "cost", cost_segment("cost").alias("segment"))
     counts = rows.groupBy("segment").agg(F.count("product_name").alias("products_in_segment"))
     counts = counts.select(F.col("segment").alias("_band"), "products_in_segment")
     joined = rows.join(F.broadcast(counts), rows["segment"].eqNullSafe(counts["_band"]), "left")
