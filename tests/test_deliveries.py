@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from velostar.plans import deliveries, loads
@@ -176,3 +177,31 @@ def test_stored_merges_are_idempotent_and_quarantine_rejects(spark, tmp_path):
     assert len(first_c) == 2 and len(first_s) == 5
     rejects = {(r.batch_id, r.line_id) for r in run.store.read_deliveries("bronze", "extract_quarantine").collect()}
     assert rejects == {(1, 103), (1, 104), (1, 105), (1, 106), (1, 107), (1, 202), (1, 203)}
+
+
+def test_every_reader_sees_delivered_sales(spark, tmp_path):
+    lines = all_lines(spark)
+    run = loads.new_run(spark, str(tmp_path / "wh"))
+    sales = spark.createDataFrame([("SO0", "P1", 1, 20240101, 20240102, 20240103, 5, 1, 5)], "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
+    deliveries.ingest_deliveries(run, lines)
+    assert run.store.read("bronze", "crm_sales_details").count() == 6  # deliveries alone make a table
+    run.load("bronze", "crm_sales_details", lambda: sales)
+    run.load("silver", "crm_sales_details", lambda: clean_sales(sales))
+    for _ in range(2):
+        deliveries.merge_sales_deliveries(run, lines)
+        for store in (run.store, loads.new_run(spark, str(tmp_path / "wh")).store):
+            assert store.read("bronze", "crm_sales_details").count() == 7
+            silver = store.read("silver", "crm_sales_details")
+            assert silver.count() == 5 and silver.columns == store.snapshot("silver", "crm_sales_details").columns
+        assert spark.table("silver.crm_sales_details").count() == 5
+        assert spark.table("bronze.crm_sales_details").count() == 7
+
+
+def test_tables_of_others_are_kept(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS others")
+    spark.sql(f"CREATE TABLE others.notes USING parquet LOCATION '{tmp_path}/notes' AS SELECT 7 AS id")
+    store = loads.new_run(spark, str(tmp_path / "wh")).store
+    with pytest.raises(ValueError, match="already has a table others.notes"):
+        store.replace(spark.range(3), "others", "notes")
+    assert [r.id for r in spark.table("others.notes").collect()] == [7]
+    spark.sql("DROP TABLE others.notes")

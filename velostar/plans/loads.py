@@ -129,7 +129,8 @@ def load_bronze(spark: SparkSession, run: Run, source_dir: str, mode: str = "FAI
 
 
 def bronze_from_store(run: Run) -> Bronze:
-    return Bronze(**{t: run.store.read("bronze", t) for t in BRONZE_TABLES})
+    """The bronze snapshots. Delivered rows are left out: the merges take them to silver, once each."""
+    return Bronze(**{t: run.store.snapshot("bronze", t) for t in BRONZE_TABLES})
 
 
 def load_silver(run: Run, bronze: Bronze, as_of: date = AS_OF, loaded_at: datetime = LOADED_AT) -> None:
