@@ -153,6 +153,20 @@ def test_stream_monthly_totals_keep_late_lines(spark, tmp_path):
     assert got == {(2025, 1): (130, 4, 2), (2024, 12): (50, 2, 1), (2023, 6): (7, 1, 1)}
 
 
+def test_stream_recognises_a_file_that_first_came_in_parts(spark, tmp_path):
+    sales = all_lines(spark).filter(F.col("file_name") == SALES)
+    landing = str(tmp_path / "parts")
+    # Delivery 2 lands in two parts; delivery 9 sends the same file again, whole.
+    land(spark, sales.filter("line_no <= 2"), landing, [2], 0)
+    land(spark, sales.filter("line_no > 2"), landing, [2], 1)
+    land(spark, sales, landing, [9], 2)
+    rows, months = str(tmp_path / "rows"), str(tmp_path / "months")
+    run_until_caught_up(spark, landing, SalesIngestSink(rows), rows + "-ckpt", files_per_trigger=1)
+    assert sorted(r.line_id for r in ingested_sales(spark, rows).collect()) == [301, 302]
+    run_until_caught_up(spark, landing, MonthlySalesSink(months), months + "-ckpt", files_per_trigger=1)
+    assert [tuple(r) for r in monthly_totals(spark, months).collect()] == [(2023, 6, 7, 1, 1), (2025, 1, 30, 3, 1)]
+
+
 def test_delivery_lateness(spark):
     rows = {r.batch_id: r for r in deliveries.delivery_lateness(all_lines(spark)).collect()}
     # Delivery 1 (arrived 2025-01-06): SO2 is dated 2024-12-30, exactly a week earlier, so not late.
