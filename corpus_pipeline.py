@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostar.llm.common import table
 from velostar.llm.decontamination import drop_contaminated
-from velostar.llm.mixing import EXPONENTS, mix_documents
+from velostar.llm.mixing import EXPONENTS, KEEP, mix_documents
 from velostar.llm.near_duplicates import drop_near_duplicates
 from velostar.llm.quality import keep_good_documents
 from velostar.llm.sharding import assign_shards
@@ -42,7 +42,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def mixing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return mix_documents(docs, EXPONENTS).filter("sampled").select(*[f"`{c}`" for c in docs.columns])
+    return mix_documents(docs, EXPONENTS, keep=KEEP).filter("sampled").select(*[f"`{c}`" for c in docs.columns])
 
 
 def sharding(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -45,43 +45,67 @@ def tempered_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame
     return cells.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(exponent)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, max_sweeps: int = 50) -> DataFrame:
-    """`cells` with `weight`: its `tokens` scaled so that the weights sum to 1 and meet every target.
+def _attainable(values: DataFrame, whole: float) -> DataFrame:
+    """`values` with `share` scaled to sum to `whole`, where no value gets more than its `tokens`; what
+    such values leave over goes to the others in proportion."""
+    level, before = 0.0, -1
+    rest, taken, full = values.agg(F.sum("share"), F.lit(0.0), F.lit(0)).first()
+    while rest and full > before:
+        level, before = (whole - taken) / rest, full
+        short = F.col("share") * level >= F.col("tokens")
+        rest, taken, full = values.agg(F.sum(F.when(~short, F.col("share"))), F.coalesce(F.sum(F.when(short, F.col("tokens"))), F.lit(0)), F.count_if(short)).first()
+    return values.withColumn("share", F.least(F.col("share") * level, "tokens"))
+
+
+def rake(
+    cells: DataFrame, targets: dict[str, DataFrame], keep: float | None = None, tolerance: float = 1e-4, max_sweeps: int = 50
+) -> DataFrame:
+    """`cells` with `weight`: its `tokens` scaled so that the weights meet every target.
 
     A target lists a column's values and their `share`, which need not sum to 1; values without one
-    get weight 0. Stops once no total was off by more than `tolerance`, or after `max_sweeps`.
+    get weight 0. The weights sum to 1, or with `keep` to that share of all tokens. In that case no
+    weight exceeds the tokens of its row: rows that would are taken whole, and the others make up
+    for them. Stops once no weight changed by more than `tolerance`, or after `max_sweeps`.
     """
+    whole = 1.0 if keep is None else keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    most = F.lit(float("inf")) if keep is None else F.col("tokens").cast("double")
     wanted = {}
     for column, shares in targets.items():
-        present = shares.join(cells.filter("tokens > 0").select(column).distinct(), column)
-        whole = present.agg(F.sum("share")).first()[0] or 1.0
-        wanted[column] = cut(present.select(column, (F.col("share") / whole).alias("__share")))
-    state = cells.withColumn("weight", F.col("tokens").cast("double"))
+        present = cut(shares.join(cells.groupBy(column).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"), column))
+        if keep is None:
+            total = present.agg(F.sum("share")).first()[0] or 1.0
+            wanted[column] = present.select(column, (F.col("share") / total).alias("__share"))
+        else:
+            wanted[column] = _attainable(present, whole).select(column, F.col("share").alias("__share"))
+    state = cells.withColumn("weight", F.col("tokens") * F.lit(1.0 if keep is None else float(keep)))
     for _ in range(max_sweeps):
         state = state.withColumn("__off", F.lit(0.0))
         for column, shares in wanted.items():
-            totals = state.groupBy(column).agg(F.sum("weight").alias("__total")).filter("__total > 0")
-            scales = totals.join(shares, column).select(column, (F.col("__share") / F.col("__total")).alias("__scale"))
-            scale = F.coalesce("__scale", F.lit(0.0))
+            free, full = (F.coalesce(F.sum(F.when(c, F.least("weight", most))), F.lit(0.0)) for c in (F.col("weight") < most, F.col("weight") >= most))
+            totals = state.groupBy(column).agg(free.alias("__free"), full.alias("__full")).filter("__free + __full > 0")
+            # Rows taken whole cannot grow, so the others are scaled to what is left of the target.
+            left = F.when((F.col("__free") > 0) & (F.col("__share") > F.col("__full")), (F.col("__share") - F.col("__full")) / F.col("__free"))
+            scales = totals.join(shares, column).select(column, F.coalesce(left, F.col("__share") / (F.col("__free") + F.col("__full"))).alias("__scale"))
+            weight = F.col("weight") * F.coalesce("__scale", F.lit(0.0))
+            change = F.abs(F.least(weight, most) / F.least("weight", most) - 1)
             state = state.join(scales, column, "left").select(
-                *cells.columns,
-                (F.col("weight") * scale).alias("weight"),
-                F.greatest("__off", F.when(F.col("weight") * scale > 0, F.abs(scale - 1)).otherwise(0.0)).alias("__off"),
+                *cells.columns, weight.alias("weight"), F.greatest("__off", F.when(weight > 0, change).otherwise(0.0)).alias("__off")
             )
         state = cut(state)
         if (state.agg(F.max("__off")).first()[0] or 0) <= tolerance:
             break
-    return state.drop("__off")
+    return state.withColumn("weight", F.least("weight", most)).drop("__off")
 
 
 def mix_documents(
-    docs: DataFrame, exponents: dict[str, float], text_col: str = "text", id_col: str = "doc_id", seed: int = 1
+    docs: DataFrame, exponents: dict[str, float], text_col: str = "text", id_col: str = "doc_id", seed: int = 1, keep: float | None = None
 ) -> DataFrame:
     """`docs` with `topic`, `n_tokens`, `probability` and `sampled`; these replace columns of the same name.
 
-    `exponents` names the columns to balance, each with its tempering exponent. The probabilities
-    are the largest that keep the targets exact, so at least one combination is taken whole. A
-    document's draw depends on its id and text only: equal rows share it. NULL sources or
+    `exponents` names the columns to balance, each with its tempering exponent. `keep` is the share of
+    all tokens to draw: combinations too rare for their target are taken whole, without thinning the
+    others. Without it, the probabilities are the largest that keep the targets exact, so the rarest
+    combination decides how much of the corpus is drawn. A document's draw depends on its id and text only: equal rows share it. NULL sources or
     languages count as one value of their own; texts without words have no tokens and follow their
     combination, or are left out where it has no tokens at all.
     """
@@ -90,9 +114,9 @@ def mix_documents(
     counted = with_topic(plain, text_col).withColumn("n_tokens", token_count(F.col(text_col)))
     counted = counted.withColumns({k: F.coalesce(F.col(c).cast("string"), F.lit(MISSING)) for c, k in keys.items()})
     cells = cut(counted.groupBy(*keys.values()).agg(F.sum("n_tokens").alias("tokens")))
-    weights = rake(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()})
+    weights = rake(cells, {k: tempered_shares(cells, k, exponents[c]) for c, k in keys.items()}, keep)
     rates = weights.withColumn("__rate", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0))
-    most, size = rates.agg(F.max("__rate"), F.count("*")).first()
+    most, size = rates.agg(F.max("__rate") if keep is None else F.lit(1.0), F.count("*")).first()
     rates = rates.select(*keys.values(), (F.col("__rate") / (most or 1.0)).alias("probability"))
     joined = counted.join(F.broadcast(rates) if size <= BROADCAST_CELLS else rates, list(keys.values()))
     drawn = joined.withColumn("sampled", unit_hash(F.lit(seed), F.col(id_col), F.xxhash64(text_col)) <= F.col("probability"))
@@ -101,9 +125,11 @@ def mix_documents(
 
 #: Halfway between the present shares and equal ones for languages, closer to the present for the others.
 EXPONENTS = {"source": 0.8, "lang": 0.7, "topic": 0.9}
+#: Share of the corpus's tokens that a mix draws.
+KEEP = 0.5
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the probability that balances the corpus, and whether it is drawn."""
-    mixed = mix_documents(table(spark, source_dir, "documents"), EXPONENTS)
+    mixed = mix_documents(table(spark, source_dir, "documents"), EXPONENTS, keep=KEEP)
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
