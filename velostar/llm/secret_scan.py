@@ -24,7 +24,8 @@ SECRET_WORDS = "api|apikey|auth|aws|bearer|credential|key|passwd|password|privat
 HARMLESS_WORDS = "build|card|checksum|commit|digest|id|image|isbn|md5|order|phone|ref|revision|sha|sha1|sha256|uuid|version"
 TEST_PATHS = "demo|doc|docs|example|examples|fixture|fixtures|lock|mock|sample|spec|test|tests|vendor"
 
-_CANDIDATE = r"([A-Za-z0-9+/_-]{12,}=*)[^A-Za-z0-9]*$"
+#: A whole run of such characters with a digit; equals signs belong to it as padding, not before a value.
+_CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+(?:=++(?![\"']?[A-Za-z0-9+/_-]))?+"
 _CHANGES = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
 FEATURES = [
     "length", "changes", "variety", "digits", "capitals", "hexadecimal", "covered", "near_secret", "near_harmless", "test_path", "assigned",
@@ -33,17 +34,22 @@ FEATURES = [
 
 def find_candidates(docs: DataFrame, keys: list[str], text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """Strings of at least 12 characters with a digit: the `keys` of their document, `at` (the word's
-    place in the text), `candidate`, and the `before`, `after` and `path` around it. A NULL text has none."""
+    place in the text), `part` (the string's place among those in the word), `candidate`, and the
+    `before`, `after` and `path` around it. Words are what blanks separate, so compact JSON or a URL
+    can hold several strings in one. A NULL text has none."""
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     words = docs.select(*keys, path.alias("path"), F.split(F.coalesce(text_col, F.lit("")), r"\s+").alias("words"))
-    likely = lambda w: (F.length(w) >= 12) & w.rlike("[0-9]") & w.rlike(_CANDIDATE)
+    likely = lambda w: (F.length(w) >= 12) & w.rlike(_CANDIDATE)
     places = F.filter(F.transform("words", lambda w, i: F.when(likely(w), i)), lambda i: i.isNotNull())
     found = words.select("*", F.explode(places).alias("at"))
     word = lambda shift: F.coalesce(F.get("words", F.col("at") + shift), F.lit(""))
     found = found.select(*keys, "path", "at", word(0).alias("word"), F.concat_ws(" ", word(-2), word(-1)).alias("left"), word(1).alias("after"))
-    candidate = F.regexp_extract("word", _CANDIDATE, 1)
-    before = F.concat_ws(" ", "left", F.regexp_replace("word", _CANDIDATE, ""))
-    return found.select(*keys, "path", "at", candidate.alias("candidate"), before.alias("before"), "after").filter(F.col("candidate").rlike("[0-9]"))
+    # What lies between the strings of a word is paired with them, so long words are not copied for each.
+    strings, between = F.regexp_extract_all("word", F.lit(_CANDIDATE), F.lit(0)), F.split("word", _CANDIDATE)
+    earlier = F.concat(F.array("left"), strings)
+    found = found.select(*keys, "path", "at", "after", F.posexplode(F.arrays_zip(strings.alias("candidate"), between.alias("gap"), earlier.alias("earlier"))).alias("part", "of"))
+    before = F.concat(F.col("of.earlier"), F.when(F.col("part") == 0, " ").otherwise(""), F.col("of.gap"))
+    return found.select(*keys, "path", "at", "part", F.col("of.candidate").alias("candidate"), before.alias("before"), "after").filter("candidate IS NOT NULL")
 
 
 def _parts(candidate: Column) -> Column:
@@ -97,7 +103,7 @@ def scan_for_secrets(
     examples = find_candidates(drawn, ["label"], path_col="path")
     candidates = cut(find_candidates(docs, [id_col], text_col, path_col))
     words = cut(dictionary(candidates.select("candidate").unionByName(examples.select("candidate")), docs, text_col))
-    columns = [id_col, "at", "candidate"]
+    columns = [id_col, "at", "part", "candidate"]
     featured = with_features(candidates, words)
     kinds = [r.label for r in examples.select("label").distinct().collect()]
     if len(kinds) < 2:
