@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 
 from velostar.llm.common import cut, table, with_python_columns
 
-#: A block is part of a site's template when it recurs on this many different pages of a host ...
+#: A block is part of a site's template when it recurs on this many different pages of a host, however large.
 MIN_PAGES = 8
-#: ... and on this share of them.
-MIN_SHARE = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never main text.
@@ -185,7 +183,7 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def template_blocks(pages: DataFrame, id_col: str = "page_id", min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def template_blocks(pages: DataFrame, id_col: str = "page_id", min_pages: int = MIN_PAGES) -> DataFrame:
     """Per page id, the hashes (`removed`) of its blocks that belong to the template of its host.
 
     Pages of one host with the same main text count once, so copies of an article do not turn it
@@ -203,10 +201,9 @@ def template_blocks(pages: DataFrame, id_col: str = "page_id", min_pages: int =
 
     light = pages.select(F.col(id_col).alias("__id"), host_of(F.col("url")).alias("__host"), "html")
     hashed = cut(with_python_columns(light, "__text long, __blocks array<long>", prepare).drop("html"))
-    sizes = hashed.select("__host", "__text").distinct().groupBy("__host").agg(F.count("*").alias("__pages"))
     seen = hashed.select("__id", "__host", "__text", F.explode("__blocks").alias("__block"))
     counts = seen.select("__host", "__block", "__text").distinct().groupBy("__host", "__block").agg(F.count("*").alias("__on"))
-    templates = counts.filter(F.col("__on") >= min_pages).join(sizes, "__host").filter(F.col("__on") >= min_share * F.col("__pages"))
+    templates = counts.filter(F.col("__on") >= min_pages)
     found = seen.join(templates.select("__host", "__block"), ["__host", "__block"])
     return found.groupBy(F.col("__id").alias(id_col)).agg(F.collect_set("__block").alias("removed"))
 
