@@ -1,10 +1,10 @@
 """Scoring documents with a class-based bigram model.
 
-Words are put into classes by exchange: one word after another moves to the class where the corpus
-becomes most likely, until none moves. A word's probability is then that of its class after the class
-before it, times that of the word within its class. Word counts cover the whole training part of the
-corpus. The exchange works on the counts of neighbouring units, of which there is a fixed number:
-the most frequent words, and one unit per last letter group for all rarer words.
+Words are put into classes by exchange: words move to the class where the corpus becomes most
+likely. A word's probability is then that of its class after the class before it, times that of the
+word within its class. The most frequent words are exchanged first, one after another, and give the
+classes a start. Then all words of the vocabulary move in sweeps: a table holds how often each word
+stands next to each class, and only the counts of class after class are gathered.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.common import cut, slices, table, with_python_columns
-from velostar.llm.words import prefix_sums, range_hashes, word_bounds
+from velostar.llm.common import cut, if_small, slices, table, with_python_columns
+from velostar.llm.words import mix, word_hashes
 
-#: Words that are exchanged between classes, and the number of these classes.
-EXCHANGED_WORDS, CLASSES = 1500, 48
-#: Units and classes of all rarer words, by their last byte.
-ENDINGS = 16
+#: Classes of words, and the frequent words that give them a start.
+CLASSES, FIRST_WORDS = 48, 1500
+#: The end of a text has a class of its own, and so have words that are not placed yet or were never seen.
+END_CLASS, OTHER = CLASSES, CLASSES + 1
+#: Sweeps over the vocabulary end once one adds less than this to the log likelihood per token, or after so many.
+LEAST_GAIN, SWEEPS = 1e-3, 6
 #: Counts sent to every task: those of the most frequent words. Rarer words are looked up by a join.
 SENT_WORDS = 500_000
 #: Weight of a class's overall frequency in its transition probabilities.
@@ -31,12 +33,9 @@ PRIOR = 5.0
 END = np.uint64(0x656E64)
 
 
-def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the text's lower-cased words and of the end that follows them, and each word's ending group."""
-    data = np.frombuffer((text or "").encode().lower(), np.uint8)
-    starts, ends = word_bounds(data)
-    words = range_hashes(prefix_sums(data), starts, ends)
-    return np.append(words, END), np.append(data[ends - 1] % ENDINGS if len(ends) else np.zeros(0, np.uint8), 0).astype(np.int64)
+def tokens(text: str | None) -> np.ndarray:
+    """Hashes of the text's lower-cased words and of the end that follows them."""
+    return np.append(word_hashes(text), END)
 
 
 def _counted(texts: DataFrame, names: str, count) -> DataFrame:
@@ -55,37 +54,24 @@ def _counted(texts: DataFrame, names: str, count) -> DataFrame:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """`word` (hash), `ending` and count `n` of every token of the one text column."""
+    """`word` (hash) and count `n` of every token of the one text column."""
 
     def count(found):
-        words, first, n = np.unique(np.concatenate([w for w, _ in found]), return_index=True, return_counts=True)
-        return words.view(np.int64), np.concatenate([e for _, e in found])[first], n
+        words, n = np.unique(np.concatenate(found), return_counts=True)
+        return words.view(np.int64), n
 
-    return _counted(texts, "word ending", count)
+    return _counted(texts, "word", count)
 
 
-def _units(words: np.ndarray, endings: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The places of words in the sorted array `known`; behind them, one unit per ending for others."""
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[at] == words, at, len(known) + endings)
-
-
-def _count_neighbours(texts: DataFrame, known: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other one; a text starts after an end."""
-    size, end = len(known) + ENDINGS, int(np.searchsorted(known, END))
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often (`n`) each token `b` follows each token `a`; a text starts after an end."""
 
     def count(found):
-        pairs = []
-        for words, endings in found:
-            units = _units(words, endings, known)
-            pairs.append(np.append(end, units[:-1]) * size + units)
-        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-        return pair, n
+        a, b = np.concatenate([np.append(END, w[:-1]) for w in found]), np.concatenate(found)
+        _, first, n = np.unique(mix(a) * np.uint64(3) + b, return_index=True, return_counts=True)
+        return a[first].view(np.int64), b[first].view(np.int64), n
 
-    counts = np.zeros(size * size)
-    rows = _counted(texts, "pair", count).toArrow()  # at most size x size rows
-    counts[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
-    return counts.reshape(size, size)
+    return _counted(texts, "a b", count)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -129,69 +115,184 @@ def exchange(counts: np.ndarray, classes: np.ndarray, free: int, movable: np.nda
     return classes
 
 
+def _matrix(counts: DataFrame, size: int) -> np.ndarray:
+    """The rows (row, column, n) of `counts`, at most size x size, as a matrix."""
+    rows, matrix = counts.toArrow(), np.zeros((size, size))
+    matrix[rows.column(0).to_numpy(), rows.column(1).to_numpy()] = rows.column(2).to_numpy()
+    return matrix
+
+
+def first_classes(pairs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """`word` and `class` of the end and of the `frequent` words, by exchange among these alone."""
+    spark, words = pairs.sparkSession, [w for w in frequent.tolist() if w != int(END)] + [int(END)]
+    units = F.broadcast(spark.createDataFrame(list(zip(words, range(len(words)))), "word long, unit int"))
+    other = len(words)
+    placed = pairs.join(units.select(F.col("word").alias("a"), F.col("unit").alias("i")), "a", "left")
+    placed = placed.join(units.select(F.col("word").alias("b"), F.col("unit").alias("j")), "b", "left")
+    keys = [F.coalesce(c, F.lit(other)).alias(c) for c in ("i", "j")]
+    follow = _matrix(placed.groupBy(*keys).agg(F.sum("n")), other + 1)
+    start = np.append(np.arange(other - 1) % CLASSES, [END_CLASS, OTHER])
+    classes = exchange(follow, start, CLASSES, np.arange(other - 1))
+    return spark.createDataFrame(list(zip(words, classes.tolist())), "word long, class int")
+
+
+def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per `word` its `class` and `near`: how often (`n`) each class follows it (`slot` is the class)
+    or stands before it (the class behind all others)."""
+    sides = [F.struct(F.col(x).alias("word"), F.col(y).alias("other"), F.lit(s).alias("side")) for x, y, s in (("a", "b", 0), ("b", "a", OTHER + 1))]
+    both = pairs.select("n", F.explode(F.array(*sides)).alias("of")).select("n", "of.*")
+    known = if_small(classes.select("word", "class"))
+    beside = both.join(known.withColumnRenamed("word", "other"), "other")
+    counts = beside.groupBy("word", (F.col("side") + F.col("class")).alias("slot")).agg(F.sum("n").alias("n"))
+    return counts.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("near")).join(known, "word")
+
+
+def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class of each word that makes the corpus most likely while all other words stay.
+
+    `own` are the present classes; `word`, `slot` and `n` list the words' neighbouring classes. Neighbours
+    that are not placed yet say nothing; a word with no others is best nowhere and gets `OTHER`.
+    """
+    placed = slot % (OTHER + 1) != OTHER
+    word, slot, n = word[placed], slot[placed], n[placed]
+    between = between.copy()
+    between[OTHER] = between[:, OTHER] = 0
+    sides = np.vstack((between.T, between))[:, :CLASSES]  # a row per slot, a column per class to move to
+    sizes = np.stack((between.sum(1), between.sum(0)))[:, :CLASSES]
+
+    def gains(now: np.ndarray, more: np.ndarray, of: np.ndarray) -> np.ndarray:
+        rows = np.flatnonzero(of < CLASSES)
+        now[rows, of[rows]] = np.maximum(now[rows, of[rows]] - more[rows], 0)  # without the word itself
+        return _xlogx(now + more[:, None]) - _xlogx(now)
+
+    total = np.zeros((len(own), CLASSES))
+    np.add.at(total, word, gains(sides[slot], n, own[word]))
+    for side in (0, 1):
+        here = slot // (OTHER + 1) == side
+        count = np.bincount(word[here], weights=n[here], minlength=len(own))
+        total -= gains(np.repeat(sizes[side : side + 1], len(own), 0), count, own)
+    # An empty class would draw all words that move at the same time.
+    total[:, (sizes.sum(0) == 0) & (sizes.sum() > 0)] = -np.inf
+    best = total.argmax(1)
+    stays = (own < CLASSES) & (total[np.arange(len(own)), np.minimum(own, CLASSES - 1)] >= total.max(1) - 1e-9)
+    best[np.bincount(word, minlength=len(own)) == 0] = OTHER
+    return np.where(stays | (own == END_CLASS), own, best)
+
+
+def _moved(near: DataFrame, between: np.ndarray) -> DataFrame:
+    """`word` and `class` after each word of `near` that has its turn moved to its best class."""
+
+    def prepare():
+        def columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+            found = [np.zeros(0, np.int64)]
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                own, turn, lists = (part.column(part.schema.get_field_index(c)) for c in ("class", "turn", "near"))
+                own, entries = own.to_numpy().astype(np.int64), lists.flatten()
+                word = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
+                slot, n = entries.field("slot").to_numpy(), entries.field("n").to_numpy().astype(float)
+                moved = np.where(turn.to_numpy(zero_copy_only=False), best_classes(own, word, slot, n, between), own)
+                spread = part.column(part.schema.get_field_index("word")).to_numpy() % CLASSES
+                found.append(np.where(moved == OTHER, spread, moved))
+            return {"class": np.concatenate(found)}
+
+        return columns
+
+    return with_python_columns(near, "class int", prepare).select("word", "class")
+
+
+def exchange_vocabulary(pairs: DataFrame, vocabulary: DataFrame, start: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """`word` and `class` of the whole vocabulary, and how often each class follows each other one.
+
+    Words missing in `start` are all placed by the first sweep, by their neighbours in `start`. Later,
+    half of the words move at a time, so that words which attract each other do not swap places for ever.
+    """
+    classes = cut(vocabulary.select("word").join(F.broadcast(start), "word", "left").select("word", F.coalesce("class", F.lit(OTHER)).alias("class")))
+    kept, best = None, -np.inf
+    for sweep in range(SWEEPS + 1):
+        near = cut(neighbour_classes(pairs, classes))
+        follows = near.select("class", F.explode("near").alias("of")).filter(F.col("of.slot") <= OTHER)
+        between = _matrix(follows.groupBy("class", "of.slot").agg(F.sum("of.n")), OTHER + 1)
+        likely = _xlogx(between).sum() - _xlogx(between.sum(0)).sum() - _xlogx(between.sum(1)).sum()
+        if sweep < 2 or likely > best:
+            kept = classes, between
+        if sweep == SWEEPS or sweep > 2 and likely - best <= LEAST_GAIN * between.sum():
+            break
+        best = max(best, likely) if sweep > 1 else likely
+        turn = (F.col("class") == OTHER) if sweep == 0 else F.pmod(F.xxhash64("word"), F.lit(2)) == sweep % 2
+        classes = cut(_moved(near.withColumn("turn", turn), between))
+    return kept
+
+
 @dataclass
 class ClassModel:
-    """`known` are the exchanged words and the end, in order; `sent` are frequent words with counts."""
+    """`sent` are the most frequent words and the end, in order, with their counts and classes."""
 
-    known: np.ndarray
-    classes: np.ndarray
     transition: np.ndarray
-    class_tokens: np.ndarray
-    class_types: np.ndarray
+    class_sizes: np.ndarray
     sent: np.ndarray
     sent_counts: np.ndarray
+    sent_classes: np.ndarray
     tokens: int
     types: int
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[int]]:
-        """Tokens, known tokens, both scores without the share of words to be looked up, and these words."""
-        words, endings = tokens(text)
-        units = _units(words, endings, self.known)
-        classes = self.classes[units]
-        end = int(np.searchsorted(self.known, END))
-        score = self.transition[np.append(self.classes[end], classes[:-1]), classes].sum()
+    def within(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of words within their classes."""
+        return np.log10(counts + 0.5) - self.class_sizes[classes]
+
+    def score(self, text: str | None) -> tuple[int, int, float, float, list[dict]]:
+        """Tokens, known tokens, both scores without the words to be looked up, and these words."""
+        words = tokens(text)
         at = np.minimum(np.searchsorted(self.sent, words), len(self.sent) - 1)
         found = self.sent[at] == words
-        counts = self.sent_counts[at]
-        # Exchanged words were all seen; the others share their class with unseen words.
-        seen = units < len(self.known)
-        smoothed = np.where(found, np.log10(counts + 0.5), 0.0)
-        exact = np.log10(np.maximum(counts, 0.5)) - np.log10(np.maximum(self.class_tokens[classes], 0.5))
-        shared = smoothed - np.log10(self.class_tokens[classes] + 0.5 * (self.class_types[classes] + 1))
-        score += np.where(seen, exact, shared).sum()
-        base = smoothed.sum() - len(words) * np.log10(self.tokens + 0.5 * (self.types + 1))
-        known = int((found & (counts > 0)).sum())
-        return len(words), known, float(base), float(score), words[~found].view(np.int64).tolist()
-
-
-def fit_class_model(texts: DataFrame, vocabulary: DataFrame) -> ClassModel:
-    """The model of the training `texts` (one column), whose word counts are `vocabulary`."""
+        counts = np.where(found, self.sent_counts[at], 0)
+        classes = np.where(found, self.sent_classes[at], OTHER)
+        if self.types > len(self.sent):
+            classes[~found] = -1
+        sure, before = classes >= 0, np.append(END_CLASS, classes[:-1])
+        both = sure & (before >= 0)
+        score = self.transition[before[both], classes[both]].sum() + self.within(classes[sure], counts[sure]).sum()
+        base = np.log10(counts[sure] + 0.5).sum() - len(words) * np.log10(self.tokens + 0.5 * (self.types + 1))
+        rest = [
+            {"at": int(i), "word": int(words[i].view(np.int64)), "before": int(before[i]), "after": int(classes[i + 1])}
+            for i in np.flatnonzero(~sure)
+        ]  # a text's last token is the end, which is always sent
+        return len(words), int((counts > 0).sum()), float(base), float(score), rest
+
+    def score_rest(self, rest: list[dict] | None) -> tuple[int, float, float]:
+        """Known tokens and what is missing in both scores, from the words looked up, in order."""
+        if not rest:
+            return 0, 0.0, 0.0
+        before, after, classes, counts = (np.array([r[k] for r in rest]) for k in ("before", "after", "class", "n"))
+        before = np.where(before >= 0, before, np.append(END_CLASS, classes[:-1]))
+        score = self.transition[before, classes].sum() + self.within(classes, counts).sum()
+        score += self.transition[classes[after >= 0], after[after >= 0]].sum()
+        return int((counts > 0).sum()), float(np.log10(counts + 0.5).sum()), float(score)
+
+
+def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model of the training `texts` (one column), and `word`, `n` and `class` of their vocabulary."""
+    vocabulary, pairs = cut(count_words(texts)), cut(count_pairs(texts))
     total, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toArrow()
-    words = np.append(frequent.column("word").to_numpy().view(np.uint64), END)
-    counts = np.append(frequent.column("n").to_numpy(), 0)
-    words, first = np.unique(words, return_index=True)  # the end once, with its count if it has one
-    counts = counts[first]
-    ranked = np.argsort(-counts, kind="stable")[:EXCHANGED_WORDS]
-    known = np.unique(np.append(words[ranked], END))
-    follow = _count_neighbours(texts, known)
-    end = int(np.searchsorted(known, END))
-    start = np.concatenate((np.zeros(len(known), np.int64), CLASSES + 1 + np.arange(ENDINGS)))
-    order = np.argsort(-follow.sum(0)[: len(known)], kind="stable")
-    start[order] = np.arange(len(known)) % CLASSES
-    start[end] = CLASSES
-    classes = exchange(follow, start, CLASSES, order[order != end])
-    n_classes = CLASSES + 1 + ENDINGS
-    member = np.zeros((len(classes), n_classes))
-    member[np.arange(len(classes)), classes] = 1
-    between = member.T @ follow @ member
-    overall = (between.sum(0) + 0.5) / (between.sum() + 0.5 * n_classes)
-    transition = np.log10((between + PRIOR * overall) / (between.sum(1, keepdims=True) + PRIOR))
-    rare = vocabulary.filter(~F.col("word").isin(known.view(np.int64).tolist())).groupBy("ending").agg(F.count("*").alias("types"))
-    class_types = np.zeros(n_classes)
-    for row in rare.collect():
-        class_types[CLASSES + 1 + row.ending] = row.types
-    return ClassModel(known, classes, transition, between.sum(0), class_types, words, counts, int(total), int(types))
+    ranked = vocabulary.orderBy(F.desc("n"), "word")
+    start = first_classes(pairs, ranked.limit(FIRST_WORDS).toArrow().column("word").to_numpy())
+    classes, between = exchange_vocabulary(pairs, vocabulary, start)
+    vocabulary = cut(vocabulary.join(classes, "word"))
+    class_types = np.zeros(OTHER)
+    for row in vocabulary.groupBy("class").count().collect():
+        class_types[row["class"]] = row["count"]
+    between = between[:OTHER, :OTHER]
+    sizes = between.sum(0) + 0.5 * (class_types + 1)
+    overall = (between.sum(0) + 0.5) / (between.sum() + 0.5 * OTHER)
+    follows = np.vstack(((between + PRIOR * overall) / (between.sum(1, keepdims=True) + PRIOR), overall))
+    # An unseen word can be of any class; nothing is known about what follows it.
+    transition = np.log10(np.column_stack((follows, follows @ (0.5 / sizes))))
+    sent = vocabulary.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toArrow()
+    words, first = np.unique(np.append(sent.column("word").to_numpy().view(np.uint64), END), return_index=True)
+    counts = np.append(sent.column("n").to_numpy(), vocabulary.filter(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    placed = np.append(sent.column("class").to_numpy(), END_CLASS)
+    # The share of an unseen word in its class is in the transitions already.
+    return ClassModel(transition, np.log10(np.append(sizes, 0.5)), words, counts[first], placed[first], int(total), int(types)), vocabulary
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,33 +303,31 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     as often as they occur and score alike; without training rows all words are unseen.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    texts = plain.filter("training").select("text")
-    vocabulary = cut(count_words(texts))
-    model = fit_class_model(texts, vocabulary)
-
-    def prepare():
-        names = ["n_tokens", "n_known", "base_score", "score", "__rest"]
+    model, vocabulary = fit_class_model(plain.filter("training").select("text"))
 
+    def columns_of(names: str, column: str, score):
         def columns(batch: pa.RecordBatch) -> dict[str, list]:
-            rows = [model.score(t.as_py()) for t in batch.column(batch.schema.get_field_index("text"))]
-            return dict(zip(names, zip(*rows))) if rows else {n: [] for n in names}
-
-        return columns
-
-    kinds = "n_tokens long, n_known long, base_score double, score double, __rest array<long>"
-    scored = with_python_columns(plain, kinds, prepare).drop("text").withColumn("__row", F.monotonically_increasing_id())
-    scored = cut(scored)
-    looked_up = scored.select("__row", F.explode("__rest").alias("word")).join(vocabulary.select("word", "n"), "word", "left")
-    rest = looked_up.groupBy("__row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("__log"), F.count("n").alias("__seen"))
-    more = F.coalesce("__log", F.lit(0.0))
-    return scored.join(rest, "__row", "left").select(
+            rows = [score(v.as_py()) for v in batch.column(batch.schema.get_field_index(column))]
+            return dict(zip(names.split(), zip(*rows))) if rows else {n: [] for n in names.split()}
+
+        return lambda: columns
+
+    kinds = "n_tokens long, n_known long, base_score double, score double, __rest array<struct<at: int, word: long, before: int, after: int>>"
+    scored = with_python_columns(plain, kinds, columns_of("n_tokens n_known base_score score __rest", "text", model.score))
+    scored = cut(scored.drop("text").withColumn("__row", F.monotonically_increasing_id()))
+    asked = scored.select("__row", F.explode("__rest").alias("of")).select("__row", "of.*").join(vocabulary, "word", "left")
+    found = F.struct("at", "before", "after", F.coalesce("class", F.lit(OTHER)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    rest = asked.groupBy("__row").agg(F.sort_array(F.collect_list(found)).alias("__found"))
+    rest = with_python_columns(rest, "__seen long, __base double, __score double", columns_of("__seen __base __score", "__found", model.score_rest))
+    more = lambda column, name: (F.col(column) + F.coalesce(name, F.lit(0))).alias(column)
+    return scored.join(rest.drop("__found"), "__row", "left").select(
         F.col("id").alias(id_col),
         (~F.col("training")).alias("held_out"),
         "n_tokens",
-        (F.col("n_known") + F.coalesce("__seen", F.lit(0))).alias("n_known"),
+        more("n_known", "__seen"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        more("base_score", "__base"),
+        more("score", "__score"),
     )
 
 
