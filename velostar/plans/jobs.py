@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.plans import deliveries, estimates, explore, gold, loads, prices, profile, quality, reports, trends
+from velostar import AS_OF
+from velostar.plans import baskets, deliveries, demand, estimates, explore, gold, loads, prices, profile, quality, reports, trends, updates
 from velostar.plans.gold import Star, build_star
 from velostar.plans.silver import (
     Silver,
@@ -189,6 +190,20 @@ def monthly_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.monthly_category_margin(silver_sales(spark, source_dir), versions, categories)
 
 
+# Baskets and demand.
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(silver_sales(spark, source_dir))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts for the year after the data set's last full one, with that one as backtest."""
+    return demand.product_demand_forecast(silver_sales(spark, source_dir), silver_products(spark, source_dir), year=AS_OF.year - 1)
+
+
+def slow_moving_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.slow_moving_products(silver_sales(spark, source_dir), silver_products(spark, source_dir))
+
+
 # Reports.
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_customers(star_from(spark, source_dir))
@@ -319,6 +334,16 @@ def sales_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.merge_sales_deliveries(run, read_extract_lines(spark, source_dir))
 
 
+def warehouse_delivery_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the snapshot, bring all deliveries through every layer; the published sales lines."""
+    run = loads.new_run(spark)
+    run.store.create_layers(loads.LAYERS)
+    for name, rows in read_bronze(spark, source_dir).as_dict().items():
+        run.load("bronze", name, lambda r=rows: r)
+    updates.update_warehouse(run, read_extract_lines(spark, source_dir))
+    return updates.published_sales(run.store)
+
+
 # Further analyses of the same data: cohorts, regional months, shipping and delivery lateness.
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.customer_cohorts(star_from(spark, source_dir))

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from velostar.plans.silver import (
     SILVER_SALES_SQL,
     build_silver,
 )
-from velostar.sources.csv import read_extract
-from velostar.sources.schemas import BRONZE_TABLES
+from velostar.sources.csv import read_extract, read_lines
+from velostar.sources.extracts import bad_column, line_text, parse_lines, typed_rows
+from velostar.sources.schemas import BRONZE_TABLES, SOURCES
 from velostar.sources.store import TableStore
 from velostar.sources.tables import Bronze
 
@@ -128,9 +130,30 @@ def load_bronze(spark: SparkSession, run: Run, source_dir: str, mode: str = "FAI
     run.flush()
 
 
+def load_bronze_setting_bad_rows_aside(run: Run, source_dir: str, tables: list[str]) -> DataFrame:
+    """Replace bronze `tables` with the good rows of their extracts, however many others are bad.
+
+    The bad ones, which `bronze.load_rejects` then holds, are returned: their table, the text without a trailing
+    carriage return, whether the number of fields or a value is wrong, and the first column whose value is.
+    Loaded and rejected rows add up to those of the extract.
+    """
+    spark, rejects = run.store.spark, []
+    for table in tables:
+        file_name, schema = SOURCES[table]
+        lines = read_lines(spark, f"{source_dir.rstrip('/')}/{file_name}")
+        parsed = parse_lines(lines.select("line", F.lit(file_name).alias("file_name"), F.lit(2).alias("line_no")))
+        run.load("bronze", table, lambda p=parsed, f=file_name: typed_rows(p, f, keep=()))
+        column = F.when(F.col("reason") == "bad_value", bad_column(schema))
+        bad = parsed.filter(~F.col("accepted"))
+        rejects.append(bad.select(F.lit(table).alias("table_name"), line_text("line").alias("line"), "reason", column.alias("column_name")))
+    run.load("bronze", "load_rejects", lambda: reduce(DataFrame.unionAll, rejects))
+    run.flush()
+    return run.store.read("bronze", "load_rejects")
+
+
 def bronze_from_store(run: Run) -> Bronze:
-    """The bronze snapshots. Delivered rows are left out: the merges take them to silver, once each."""
-    return Bronze(**{t: run.store.snapshot("bronze", t) for t in BRONZE_TABLES})
+    """The bronze tables with all rows delivered since their snapshots."""
+    return Bronze(**{t: run.store.read("bronze", t) for t in BRONZE_TABLES})
 
 
 def load_silver(run: Run, bronze: Bronze, as_of: date = AS_OF, loaded_at: datetime = LOADED_AT) -> None:
