@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from types import SimpleNamespace
+
 from velostar.operators import Keyed
-from velostar.plans import explore, reports, trends
+from velostar.plans import explore, quality, reports, trends
 from velostar.plans.gold import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS, Star
 
 D = dt.date
@@ -159,3 +161,34 @@ def test_shipping_performance(spark):
     got = [tuple(r) for r in trends.shipping_performance(star).collect()]
     # Days to ship 3, 7 and -1 over three shipped lines: 9 div 3 = 3.
     assert got == [(D(2024, 3, 1), 4, 3, 3, 1, 1)]
+
+
+def test_reports_with_repeated_lines_and_missing_values(spark):
+    facts = [sale("S1", 1, 1, D(2024, 3, 31), 40, qty=4)] * 2  # the same line twice counts twice, in one order
+    facts += [(None, 1, 1, D(2024, 4, 1), None, None, None, None, None), sale("S3", None, 1, D(2024, 6, 2), 20, qty=-2), sale("S9", None, None, D(2025, 6, 30), 7)]
+    star = make_star(spark, facts, [product(1, None, cost=None, category=None), product(2, "Unsold")], [customer(1, last=None, birth=D(1995, 12, 31))])
+    assert sorted(map(tuple, reports.report_customers(star, as_of=D(2025, 6, 30)).collect()), key=str) == [
+        (1, "CM1", "Ann ", 30, "30-39", "New", 2, 100, 6, 1, D(2024, 6, 2), 12, 3, 50, 33),
+        (None, None, " ", None, "Above 49", "New", 1, 7, 1, 0, D(2025, 6, 30), 0, 0, 7, 7),
+    ]
+    assert sorted(map(tuple, reports.report_products(star, as_of=D(2025, 6, 30)).collect()), key=str) == [
+        (1, None, None, "Sub", None, D(2024, 4, 1), 14, "Low-Performers", 1, 1, 80, 8, 1, 10.0, 80, 80),
+        # -10 and 7 a unit, on average -1.5.
+        (None, None, None, None, None, D(2025, 6, 30), 0, "Low-Performers", 12, 2, 27, -1, 1, -1.5, 13, 2),
+    ]
+
+
+def test_counts_by_country_and_category(spark):
+    countries = ["France", "Germany", None, "Germany", None, "France", "Germany"]
+    star = make_star(spark, [], [product(k, "N", category=c) for k, c in enumerate(["Bikes", None, "Bikes"])], [customer(k, country=c) for k, c in enumerate(countries)])
+    assert [tuple(r) for r in explore.customers_by_country(star.dim_customers).collect()][0] == ("Germany", 3)
+    assert {tuple(r) for r in explore.customers_by_country(star.dim_customers).collect()} == {("Germany", 3), ("France", 2), (None, 2)}
+    assert [tuple(r) for r in explore.products_by_category(star.dim_products).collect()] == [("Bikes", 2), (None, 1)]
+
+
+def test_inconsistent_amounts(spark):
+    # sales, quantity, price: the first three are fine or repeated, each other one breaks a rule.
+    amounts = [(6, 2, 3), (6, 2, 3), (None, 2, 3), (None, 2, 3), (6, None, 3), (6, 2, None), (0, 0, 3), (-6, 2, -3), (7, 2, 3), (2**31 - 1, 2**30, 4)]
+    lines = spark.createDataFrame([("S", *a) for a in amounts], "sls_ord_num string, sls_sales int, sls_quantity int, sls_price int")
+    got = [tuple(r)[1:] for r in quality.dq_sales_consistency(SimpleNamespace(crm_sales_details=lines)).collect()]
+    assert got == [(None, 2, 3), (-6, 2, -3), (0, 0, 3), (6, None, 3), (6, 2, None), (7, 2, 3), (2**31 - 1, 2**30, 4)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from velostar.operators import Keyed
 from velostar.plans import estimates, explore, jobs
 from velostar.plans.gold import FACT_COLUMNS, Star
+from velostar.sources.tables import read_extract_lines
 
 
 def generated_star(spark) -> Star:
@@ -88,9 +89,10 @@ def test_report_plan_stays_on_the_jvm_and_broadcasts_small_dimensions(spark, sma
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
-    df = jobs.dq_sales_date_order(spark, small_dir)
-    plan = plan_text(df)
-    assert "PushedFilters: [Or(" in plan or "PushedFilters: [" in plan
+    # The scan gets the filter on the file name, and reads no other columns than the merge needs.
+    kind = read_extract_lines(spark, small_dir).filter("file_name = 'source_crm/cust_info.csv'").select("line")
+    assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,source_crm/cust_info.csv)]" in plan_text(kind)
+    assert "PushedFilters: [GreaterThan(bdate,2025-06-30)]" in plan_text(jobs.dq_future_dates(spark, small_dir)).replace("IsNotNull(bdate), ", "")
     narrow = jobs.silver_categories(spark, small_dir).select("id")
     assert "ReadSchema: struct<id:string>" in plan_text(narrow)
 

@@ -44,9 +44,9 @@ def customer_age_range(customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def order_date_range(star: Star) -> DataFrame:
-    """First and last order date and the calendar years between them."""
-    return star.fact_sales.agg(F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")).select(
+def order_date_range(sales: DataFrame) -> DataFrame:
+    """First and last order date of the cleansed sales and the calendar years between them."""
+    return sales.agg(F.min("sls_order_dt").alias("first_order"), F.max("sls_order_dt").alias("last_order")).select(
         "first_order", "last_order", years_between_calendar("first_order", "last_order").alias("span_years")
     )
 

@@ -104,7 +104,7 @@ def customer_age_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.order_date_range(star_from(spark, source_dir))
+    return explore.order_date_range(silver_sales(spark, source_dir))
 
 
 def sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
