@@ -34,7 +34,7 @@ def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, from_files=True)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
