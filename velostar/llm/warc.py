@@ -23,6 +23,8 @@ from velostar.operators import shared_dir
 
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
+#: What a revisit record has in common with the one it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Smaller payloads are always stored whole.
 MIN_REVISIT_BYTES = 1000
 
@@ -60,7 +62,7 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES
         F.lit(MAGIC),
         _line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         _line("WARC-Record-ID", urn("page_id")),
-        F.when(again, _line("WARC-Refers-To", urn("refers_to"))).otherwise(""),
+        F.when(again, F.concat(_line("WARC-Refers-To", urn("refers_to")), _line("WARC-Profile", SAME_PAYLOAD))).otherwise(""),
         _line("WARC-Target-URI", _uri(F.col("url"))),
         _line("WARC-Date", captured),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
