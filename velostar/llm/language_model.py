@@ -3,8 +3,8 @@
 Words are put into classes by exchange: words move to the class where the corpus becomes most
 likely. A word's probability is then that of its class after the class before it, times that of the
 word within its class. The most frequent words are exchanged first, one after another, and give the
-classes a start. Then all words of the vocabulary move in sweeps: a table holds how often each word
-stands next to each class, and only the counts of class after class are gathered.
+classes a start. Then all words of the vocabulary move in sweeps: a stored table lists the neighbours of
+each word, from which tasks count the classes beside it, and only the counts of class after class are gathered.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.common import cut, if_small, slices, table, with_python_columns
+from velostar.llm.common import slices, table, with_python_columns
+from velostar.llm.scratch import Scratch
 from velostar.llm.words import mix, word_hashes
 
 #: Classes of words, and the frequent words that give them a start.
@@ -27,6 +29,10 @@ END_CLASS, OTHER = CLASSES, CLASSES + 1
 LEAST_GAIN, SWEEPS = 1e-3, 6
 #: Counts sent to every task: those of the most frequent words. Rarer words are looked up by a join.
 SENT_WORDS = 500_000
+#: Vocabularies up to this size are sent to every task with their classes (17 bytes a word); larger ones are joined.
+SENT_CLASSES = 4_000_000
+#: A word with so many neighbours in one slice of texts is counted by several tasks.
+SPREAD_FROM = 100
 #: Weight of a class's overall frequency in its transition probabilities.
 PRIOR = 5.0
 
@@ -38,40 +44,54 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def _counted(texts: DataFrame, names: str, count) -> DataFrame:
-    """Sums of the counts that `count` finds in each slice of `texts`; `names` are its key columns."""
-    keys = names.split()
+def count_words(texts: DataFrame) -> DataFrame:
+    """`word` (hash) and count `n` of every token of the one text column."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch):
                 if part.num_rows:
-                    columns = count([tokens(t.as_py()) for t in part.column(0)])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=[*keys, "n"])
-
-    counted = texts.mapInArrow(run, ", ".join(f"{k} long" for k in [*keys, "n"]))
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n"))
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """`word` (hash) and count `n` of every token of the one text column."""
-
-    def count(found):
-        words, n = np.unique(np.concatenate(found), return_counts=True)
-        return words.view(np.int64), n
+                    words, n = np.unique(np.concatenate([tokens(t.as_py()) for t in part.column(0)]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
-    return _counted(texts, "word", count)
+    return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """How often (`n`) each token `b` follows each token `a`; a text starts after an end."""
+def count_neighbours(texts: DataFrame) -> DataFrame:
+    """Which tokens stand beside each `word` (`others`), and how often (`times`): above zero for those
+    after it, below zero for those before it. A text starts after an end.
 
-    def count(found):
-        a, b = np.concatenate([np.append(END, w[:-1]) for w in found]), np.concatenate(found)
-        _, first, n = np.unique(mix(a) * np.uint64(3) + b, return_index=True, return_counts=True)
-        return a[first].view(np.int64), b[first].view(np.int64), n
+    A word has one row for each slice of texts that it occurs in. These rows lie together; only rows of
+    many neighbours, as frequent words have, are spread over the tasks.
+    """
 
-    return _counted(texts, "a b", count)
+    def run(batches):
+        spread = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch):
+                if not part.num_rows:
+                    continue
+                spread += 1
+                found = [tokens(t.as_py()) for t in part.column(0)]
+                a, b = np.concatenate([np.append(END, w[:-1]) for w in found]), np.concatenate(found)
+                _, first, n = np.unique(mix(a) * np.uint64(3) + b, return_index=True, return_counts=True)
+                a, b = a[first].view(np.int64), b[first].view(np.int64)
+                word, others, times = np.append(a, b), np.append(b, a), np.append(n, -n)
+                order = np.argsort(word, kind="stable")
+                word = word[order]
+                starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                offsets = np.append(starts, len(word))
+                lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v[order], t)) for v, t in ((others, pa.int64()), (times, pa.int32()))]
+                part_of = np.where(np.diff(offsets) >= SPREAD_FROM, spread, 0)
+                yield pa.RecordBatch.from_arrays([pa.array(word[starts]), *lists, pa.array(part_of, pa.int64())], names=["word", "others", "times", "spread"])
+
+    counted = texts.mapInArrow(run, "word long, others array<long>, times array<int>, spread long")
+    return counted.repartition("word", "spread").sortWithinPartitions("word").drop("spread")
+
+
+def _entries(beside: DataFrame) -> DataFrame:
+    """The lists of `count_neighbours` with a row for each neighbour."""
+    return beside.select("word", F.explode(F.arrays_zip("others", "times")).alias("of")).select("word", "of.*")
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -136,15 +156,55 @@ def first_classes(pairs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return spark.createDataFrame(list(zip(words, classes.tolist())), "word long, class int")
 
 
-def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per `word` its `class` and `near`: how often (`n`) each class follows it (`slot` is the class)
-    or stands before it (the class behind all others)."""
-    sides = [F.struct(F.col(x).alias("word"), F.col(y).alias("other"), F.lit(s).alias("side")) for x, y, s in (("a", "b", 0), ("b", "a", OTHER + 1))]
-    both = pairs.select("n", F.explode(F.array(*sides)).alias("of")).select("n", "of.*")
-    known = if_small(classes.select("word", "class"))
-    beside = both.join(known.withColumnRenamed("word", "other"), "other")
-    counts = beside.groupBy("word", (F.col("side") + F.col("class")).alias("slot")).agg(F.sum("n").alias("n"))
-    return counts.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("near")).join(known, "word")
+def _gathered(counts: DataFrame) -> DataFrame:
+    """One row per word from the rows (word, occurrences, class, slot, n)."""
+    word = ["word", "occurrences", "class"]
+    summed = counts.groupBy(*word, "slot").agg(F.sum("n").alias("n"))
+    return summed.groupBy(*word).agg(F.collect_list(F.struct("slot", "n")).alias("near"))
+
+
+def neighbour_classes(scratch: Scratch, beside: DataFrame, classes: DataFrame, types: int) -> DataFrame:
+    """The rows of `classes` (one per word, `types` in all) with `near`: how often (`n`) each class follows
+    the word (`slot` is the class) or stands before it (the class behind all others).
+
+    Up to `SENT_CLASSES` words, the classes are sent to the tasks, which count the neighbours where they
+    lie. Only words whose occurrences are spread over several tasks or batches are then added up.
+    """
+    if types > SENT_CLASSES:
+        known = classes.select(F.col("word").alias("others"), "class")
+        slot = F.col("class") + F.when(F.col("times") < 0, OTHER + 1).otherwise(0)
+        counts = _entries(beside).join(known, "others").groupBy("word", slot.alias("slot")).agg(F.sum(F.abs("times")).alias("n"))
+        return scratch.write(_gathered(counts.join(classes, "word")))
+
+    sent = classes.toArrow().sort_by("word")
+    words, occurrences, of = (sent.column(c).to_numpy() for c in ("word", "occurrences", "class"))
+    of, slots = of.astype(np.int8), 2 * (OTHER + 1)
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word, others, times = batch.columns
+            word = word.to_numpy()
+            first = np.append(True, word[1:] != word[:-1])
+            row = np.repeat(np.cumsum(first) - 1, others.value_lengths().to_numpy())
+            n = times.flatten().to_numpy()
+            slot = of[np.searchsorted(words, others.flatten().to_numpy())] + np.where(n < 0, OTHER + 1, 0)
+            word = word[first]
+            at = np.searchsorted(words, word)
+            counts = np.bincount(row * slots + slot, weights=np.abs(n), minlength=len(word) * slots).astype(np.int64).reshape(-1, slots)
+            # Each occurrence has one token before it, so these tell whether all of them are here.
+            whole = counts[:, OTHER + 1 :].sum(1) == occurrences[at]
+            rows, found = np.nonzero(counts)
+            near = pa.StructArray.from_arrays([pa.array(found, pa.int32()), pa.array(counts[rows, found])], names=["slot", "n"])
+            near = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum((counts > 0).sum(1))), pa.int32()), near)
+            columns = [pa.array(word), pa.array(occurrences[at]), pa.array(of[at], pa.int32()), near, pa.array(whole)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "occurrences", "class", "near", "whole"])
+
+    counted = "word long, occurrences long, class int, near array<struct<slot: int, n: long>>, whole boolean"
+    counted = scratch.write(beside.mapInArrow(run, counted))
+    parts = counted.filter("NOT whole").select("word", "occurrences", "class", F.inline("near"))
+    return counted.filter("whole").drop("whole").unionByName(_gathered(parts))
 
 
 def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray, between: np.ndarray) -> np.ndarray:
@@ -180,7 +240,7 @@ def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndar
 
 
 def _moved(near: DataFrame, between: np.ndarray) -> DataFrame:
-    """`word` and `class` after each word of `near` that has its turn moved to its best class."""
+    """`word`, `occurrences` and `class` after each word of `near` that has its turn moved to its best class."""
 
     def prepare():
         def columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -198,19 +258,22 @@ def _moved(near: DataFrame, between: np.ndarray) -> DataFrame:
 
         return columns
 
-    return with_python_columns(near, "class int", prepare).select("word", "class")
+    return with_python_columns(near, "class int", prepare).select("word", "occurrences", "class")
 
 
-def exchange_vocabulary(pairs: DataFrame, vocabulary: DataFrame, start: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """`word` and `class` of the whole vocabulary, and how often each class follows each other one.
+def exchange_vocabulary(
+    scratch: Scratch, beside: DataFrame, vocabulary: DataFrame, types: int, start: DataFrame
+) -> tuple[DataFrame, np.ndarray]:
+    """`word`, `occurrences` and `class` of the whole vocabulary, and how often each class follows each other one.
 
     Words missing in `start` are all placed by the first sweep, by their neighbours in `start`. Later,
     half of the words move at a time, so that words which attract each other do not swap places for ever.
     """
-    classes = cut(vocabulary.select("word").join(F.broadcast(start), "word", "left").select("word", F.coalesce("class", F.lit(OTHER)).alias("class")))
+    placed = vocabulary.join(F.broadcast(start), "word", "left")
+    classes = scratch.write(placed.select("word", F.col("n").alias("occurrences"), F.coalesce("class", F.lit(OTHER)).alias("class")))
     kept, best = None, -np.inf
     for sweep in range(SWEEPS + 1):
-        near = cut(neighbour_classes(pairs, classes))
+        near = neighbour_classes(scratch, beside, classes, types)
         follows = near.select("class", F.explode("near").alias("of")).filter(F.col("of.slot") <= OTHER)
         between = _matrix(follows.groupBy("class", "of.slot").agg(F.sum("of.n")), OTHER + 1)
         likely = _xlogx(between).sum() - _xlogx(between.sum(0)).sum() - _xlogx(between.sum(1)).sum()
@@ -220,7 +283,9 @@ def exchange_vocabulary(pairs: DataFrame, vocabulary: DataFrame, start: DataFram
             break
         best = max(best, likely) if sweep > 1 else likely
         turn = (F.col("class") == OTHER) if sweep == 0 else F.pmod(F.xxhash64("word"), F.lit(2)) == sweep % 2
-        classes = cut(_moved(near.withColumn("turn", turn), between))
+        classes = scratch.write(_moved(near.withColumn("turn", turn), between))
+        scratch.keep_only(beside, classes, kept[0])
+    scratch.keep_only(kept[0])
     return kept
 
 
@@ -272,12 +337,14 @@ class ClassModel:
 
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the training `texts` (one column), and `word`, `n` and `class` of their vocabulary."""
-    vocabulary, pairs = cut(count_words(texts)), cut(count_pairs(texts))
+    scratch = Scratch(texts.sparkSession)
+    vocabulary, beside = scratch.write(count_words(texts)), scratch.write(count_neighbours(texts))
     total, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ranked = vocabulary.orderBy(F.desc("n"), "word")
+    pairs = _entries(beside).filter("times > 0").toDF("a", "b", "n")
     start = first_classes(pairs, ranked.limit(FIRST_WORDS).toArrow().column("word").to_numpy())
-    classes, between = exchange_vocabulary(pairs, vocabulary, start)
-    vocabulary = cut(vocabulary.join(classes, "word"))
+    classes, between = exchange_vocabulary(scratch, beside, vocabulary, int(types), start)
+    vocabulary = classes.withColumnRenamed("occurrences", "n")
     class_types = np.zeros(OTHER)
     for row in vocabulary.groupBy("class").count().collect():
         class_types[row["class"]] = row["count"]
@@ -314,7 +381,7 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     kinds = "n_tokens long, n_known long, base_score double, score double, __rest array<struct<at: int, word: long, before: int, after: int>>"
     scored = with_python_columns(plain, kinds, columns_of("n_tokens n_known base_score score __rest", "text", model.score))
-    scored = cut(scored.drop("text").withColumn("__row", F.monotonically_increasing_id()))
+    scored = Scratch(docs.sparkSession).write(scored.drop("text").withColumn("__row", F.monotonically_increasing_id()))
     asked = scored.select("__row", F.explode("__rest").alias("of")).select("__row", "of.*").join(vocabulary, "word", "left")
     found = F.struct("at", "before", "after", F.coalesce("class", F.lit(OTHER)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
     rest = asked.groupBy("__row").agg(F.sort_array(F.collect_list(found)).alias("__found"))
