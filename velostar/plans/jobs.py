@@ -11,7 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar import AS_OF
-from velostar.plans import baskets, deliveries, demand, estimates, explore, gold, loads, prices, profile, quality, reports, trends, updates
+from velostar.plans import (
+    baskets,
+    buyer_counts,
+    deliveries,
+    demand,
+    estimates,
+    explore,
+    gold,
+    key_register,
+    load_checks,
+    loads,
+    prices,
+    profile,
+    quality,
+    reports,
+    trends,
+    updates,
+)
 from velostar.plans.gold import Star, build_star
 from velostar.plans.silver import (
     Silver,
@@ -344,6 +361,35 @@ def warehouse_delivery_update(spark: SparkSession, source_dir: str) -> DataFrame
     return updates.published_sales(run.store)
 
 
+def surrogate_key_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the keys of the snapshot's customers and products, then those that deliveries bring."""
+    store = loads.new_run(spark).store
+    key_register.register_snapshot(store, *[read_table(spark, source_dir, t) for t in ("crm_cust_info", "crm_prd_info")])
+    key_register.register_deliveries(store, read_extract_lines(spark, source_dir))
+    return key_register.registered_keys(store)
+
+
+def customer_count_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summarize the buyers of the snapshot, add those of the deliveries; customers per month, quarter and year."""
+    store = loads.new_run(spark).store
+    of_snapshot = {"received_at": F.lit(None).cast("timestamp_ntz"), "batch_id": F.lit(None).cast("long")}
+    buyer_counts.add_buyers(store, silver_sales(spark, source_dir).withColumns(of_snapshot))
+    delivered = deliveries.delivered_rows(read_extract_lines(spark, source_dir), deliveries.SALES_FILE, first_only=True)
+    buyer_counts.add_buyers(store, clean_sales(delivered, keep=("received_at", "batch_id")))
+    return buyer_counts.buyers_by_period(store)
+
+
+# Checks of what a load has made.
+def warehouse_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    dimensions = customers_from(spark, source_dir), products_from(spark, source_dir)
+    return load_checks.warehouse_quality_checks(silver_from(spark, source_dir), *dimensions)
+
+
+def duplicated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    dimensions = customers_from(spark, source_dir), products_from(spark, source_dir)
+    return load_checks.duplicated_sales(silver_sales(spark, source_dir), *dimensions)
+
+
 # Further analyses of the same data: cohorts, regional months, shipping and delivery lateness.
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.customer_cohorts(star_from(spark, source_dir))
