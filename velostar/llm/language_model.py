@@ -210,7 +210,7 @@ def neighbour_classes(scratch: Scratch, beside: DataFrame, classes: DataFrame, t
 def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray, between: np.ndarray) -> np.ndarray:
     """The class of each word that makes the corpus most likely while all other words stay.
 
-    `own` are the present classes; `word`, `slot` and `n` list the words' neighbouring classes. Neighbours
+    `own` are the present classes; `word` (ascending), `slot` and `n` list the words' neighbouring classes. Neighbours
     that are not placed yet say nothing; a word with no others is best nowhere and gets `OTHER`.
     """
     placed = slot % (OTHER + 1) != OTHER
@@ -226,7 +226,19 @@ def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndar
         return _xlogx(now + more[:, None]) - _xlogx(now)
 
     total = np.zeros((len(own), CLASSES))
-    np.add.at(total, word, gains(sides[slot], n, own[word]))
+    if len(word):
+        # Most counts are small, so the same class and count come up for many words: each gain is computed once.
+        kinds, kind = np.unique(slot + n * len(sides), return_inverse=True)
+        per_kind = gains(sides[(kinds % len(sides)).astype(int)], kinds // len(sides), np.full(len(kinds), CLASSES))
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        total[word[first]] = np.add.reduceat(per_kind[kind], first)
+        # In its own class, a word is not counted as its neighbour's neighbour.
+        at = np.flatnonzero(own[word] < CLASSES)
+        home = own[word[at]]
+        others = np.maximum(sides[slot[at], home] - n[at], 0)
+        change = _xlogx(others + n[at]) - _xlogx(others) - per_kind[kind[at], home]
+        placed_words = np.flatnonzero(own < CLASSES)
+        total[placed_words, own[placed_words]] += np.bincount(word[at], weights=change, minlength=len(own))[placed_words]
     for side in (0, 1):
         here = slot // (OTHER + 1) == side
         count = np.bincount(word[here], weights=n[here], minlength=len(own))
@@ -251,7 +263,9 @@ def _moved(near: DataFrame, between: np.ndarray) -> DataFrame:
                 own, entries = own.to_numpy().astype(np.int64), lists.flatten()
                 word = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
                 slot, n = entries.field("slot").to_numpy(), entries.field("n").to_numpy().astype(float)
-                moved = np.where(turn.to_numpy(zero_copy_only=False), best_classes(own, word, slot, n, between), own)
+                turn = turn.to_numpy(zero_copy_only=False)
+                asked = turn[word]
+                moved = np.where(turn, best_classes(own, word[asked], slot[asked], n[asked], between), own)
                 spread = part.column(part.schema.get_field_index("word")).to_numpy() % CLASSES
                 found.append(np.where(moved == OTHER, spread, moved))
             return {"class": np.concatenate(found)}
