@@ -3,7 +3,8 @@
 What a page marks as navigation, advertising, comments and the like is left out by its tags and
 class names. What is left is compared across the site: every block's subtree is hashed, Spark counts
 on how many different pages of a host each hash occurs, and blocks that recur on many of them are
-template parts and are deleted too.
+template parts and are deleted too, whatever their tags and names. Text that pages rightly share, such
+as a table of sizes between the paragraphs of several articles, stays: see `read_page`.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike "
     "strong sub sup time tt u var".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("details div dl fieldset header ol section table ul".split())
 #: Words in class names, ids and roles that mark parts around the article.
 MARKS = frozenset(
@@ -86,35 +88,62 @@ def read_page(html: str | None, removed: Iterable[int] = ()) -> tuple[str, list[
     """The main text of a page without the subtrees in `removed`, and the hashes of its removable blocks.
 
     Removable are the blocks outside the article, and inside it containers such as lists and
-    divisions but never its paragraphs or headings, which pages may rightly share.
+    divisions but never its paragraphs or headings, which pages may rightly share. Two kinds of
+    blocks in `removed` stay if text of the page, headings aside, comes both before and after them:
+    containers in an article, and on pages without one single paragraphs among others. Site parts
+    stand at the ends of the text; what stands amid it belongs to it.
     """
     html, removed = html or "", set(removed)
     out: list[str] = []
     stack: list[_Element] = []
-    roots: list[tuple[str, int, int]] = []
+    roots: list[tuple[int, int, str]] = []
     blocks: list[int] = []
+    headings: list[tuple[int, int]] = []
+    #: Template blocks that may belong to the text: start, end and the depth of the element that decides it.
+    doubtful: list[tuple[int, int, int]] = []
     articles = 0
 
+    def settle(first: int) -> None:
+        """Blank the doubtful blocks of the element just closed, except those amid its text."""
+        here = [d for d in doubtful if d[2] == len(stack)]
+        doubtful[:] = [d for d in doubtful if d[2] != len(stack)]
+        other = {i for start, end, *_ in [*here, *headings] for i in range(start, end)}
+        text = [i for i in range(first, len(out)) if i not in other and out[i].strip()]
+        for start, end, _ in here:
+            if not (text and text[0] < start and text[-1] >= end):
+                out[start:end] = [" "] * (end - start)
+
     def close() -> None:
         nonlocal articles
         element = stack.pop()
+        if doubtful and doubtful[-1][2] >= len(stack):
+            settle(element.start)
         if element.tag in ("article", "main"):
             articles -= 1
         if element.tag not in INLINE:
             out.append(" ")
         digest = blake2b(b"\x00".join([element.tag.encode(), element.names.encode(), *element.parts]), digest_size=8).digest()
         number = int.from_bytes(digest, "big", signed=True)
-        has_article = any(start >= element.start for _, start, _ in roots)
+        has_article = any(start >= element.start for start, *_ in roots)
         removable = element.parts and not has_article and (element.tag in CONTAINERS or not articles and element.tag not in INLINE)
         if removable and element.tag not in ("html", "body", "article", "main") and not element.dropped:
             blocks.append(number)
-        if element.dropped or removable and number in removed:
+        template = removable and not element.dropped and number in removed
+        if template and stack and (articles or element.tag not in CONTAINERS):
+            frame = len(stack) - 1
+            while articles and stack[frame].tag not in ("article", "main"):
+                frame -= 1
+            doubtful.append((element.start, len(out), frame))
+        elif element.dropped or template:
             del out[element.start :]
-            roots[:] = [r for r in roots if r[1] < element.start]
+            for spans in (roots, headings, doubtful):
+                spans[:] = [s for s in spans if s[0] < element.start]
             if element.tag not in INLINE:
                 out.append(" ")
         elif element.tag in ("article", "main"):
-            roots.append((element.tag, element.start, len(out)))
+            roots.append((element.start, len(out), element.tag))
+        elif removed and element.tag in HEADINGS:
+            headings.append((element.start, len(out)))
         if stack and element.parts and not element.dropped:
             stack[-1].parts.append(digest)
 
@@ -168,7 +197,7 @@ def read_page(html: str | None, removed: Iterable[int] = ()) -> tuple[str, list[
     while stack:
         close()
     for kind in ("main", "article"):
-        spans = sorted((start, end) for k, start, end in roots if k == kind)
+        spans = sorted((start, end) for start, end, tag in roots if tag == kind)
         if spans:
             outer, reach = [], -1
             for start, end in spans:
@@ -208,14 +237,15 @@ def template_blocks(pages: DataFrame, id_col: str = "page_id", min_pages: int =
     return found.groupBy(F.col("__id").alias(id_col)).agg(F.collect_set("__block").alias("removed"))
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", min_pages: int = MIN_PAGES) -> DataFrame:
     """`pages` (with `url` and `html`) with the main text of each page as `text`, replacing such a column.
 
     A page with a main part or articles consists of those alone. White space within a block becomes
-    one space, and blocks are joined by one. NULL or empty pages have empty text; repeated pages are
+    one space, and blocks are joined by one. Blocks that recur on `min_pages` different pages of a
+    host are its template. NULL or empty pages have empty text; repeated pages are
     read alike; pages with a NULL id keep their site's template blocks.
     """
-    removed = template_blocks(pages, id_col).withColumnRenamed("removed", "__removed")
+    removed = template_blocks(pages, id_col, min_pages).withColumnRenamed("removed", "__removed")
     joined = pages.drop("text").join(removed, id_col, "left")
 
     def prepare():
