@@ -1,6 +1,7 @@
-"""Reusable DataFrame operators: deduplication, version closing, dense keys, lookups and ranking."""
+"""Reusable DataFrame operators: deduplication, version closing, linked groups, dense keys, lookups and ranking."""
 
 from velostar.operators.dedup import keep_latest
+from velostar.operators.groups import linked_groups
 from velostar.operators.versions import close_versions
 from velostar.operators.keys import Keyed, with_surrogate_key
 from velostar.operators.joins import lookup_join, spread_left_join, estimated_bytes
@@ -10,6 +11,7 @@ from velostar.operators.storage import shared_dir
 __all__ = [
     "keep_latest",
     "close_versions",
+    "linked_groups",
     "Keyed",
     "with_surrogate_key",
     "lookup_join",

@@ -7,6 +7,8 @@ The analyses use the data set's reference date `AS_OF` and load stamp `LOADED_AT
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from velostar.plans import (
     estimates,
     explore,
     gold,
+    identities,
     key_register,
     load_checks,
     loads,
@@ -26,6 +29,7 @@ from velostar.plans import (
     profile,
     quality,
     reports,
+    retention,
     trends,
     updates,
 )
@@ -43,6 +47,9 @@ from velostar.plans.silver import (
 from velostar.sources.extracts import parse_lines, quarantine
 from velostar.sources.tables import read_bronze, read_extract_lines, read_table
 
+FORECAST_FROM = date(2025, 1, 1)
+"""The first day after the last orders of the snapshot."""
+
 
 def silver_from(spark: SparkSession, source_dir: str) -> Silver:
     return build_silver(read_bronze(spark, source_dir))
@@ -379,6 +386,17 @@ def customer_count_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     return buyer_counts.buyers_by_period(store)
 
 
+# Who the customers are, and whether they come back.
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    demographics = clean_demographics(read_table(spark, source_dir, "erp_cust_az12"))
+    return identities.customer_identity_groups(read_table(spark, source_dir, "crm_cust_info"), demographics)
+
+
+def customer_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The half-year after the last orders of the snapshot, and the one before it as a test."""
+    return retention.customer_order_forecast(silver_sales(spark, source_dir), silver_customers(spark, source_dir), FORECAST_FROM)
+
+
 # Checks of what a load has made.
 def warehouse_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     dimensions = customers_from(spark, source_dir), products_from(spark, source_dir)
