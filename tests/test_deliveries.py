@@ -16,6 +16,7 @@ from velostar.plans.silver import clean_customers, clean_sales
 from velostar.sources.extracts import delivery_counts, first_deliveries, parse_lines, quarantine
 from velostar.sources.schemas import CRM_CUST_INFO
 from velostar.streaming import (
+    BronzeSalesSink,
     LINES_SCHEMA,
     MonthlySalesSink,
     SalesIngestSink,
@@ -167,6 +168,29 @@ def test_stream_recognises_a_file_that_first_came_in_parts(spark, tmp_path):
     assert [tuple(r) for r in monthly_totals(spark, months).collect()] == [(2023, 6, 7, 1, 1), (2025, 1, 30, 3, 1)]
 
 
+def test_stream_fills_the_bronze_sales_table(spark, tmp_path):
+    sales = all_lines(spark).filter(F.col("file_name") == SALES)
+    landing, out, store = str(tmp_path / "files"), str(tmp_path / "out"), loads.new_run(spark, str(tmp_path / "wh")).store
+    snapshot = "'SO0' sls_ord_num, 'P1' sls_prd_key, 1L sls_cust_id, 20240101 sls_order_dt, 20240102 sls_ship_dt, 20240103 sls_due_dt, 5 sls_sales, 1 sls_quantity, 5 sls_price"
+    store.replace(spark.range(1).selectExpr(snapshot.split(", ")), "bronze", "crm_sales_details")
+
+    def lines_after(only: str, delivery: int, place: int) -> list[int]:
+        land(spark, sales.filter(only), landing, [delivery], place)
+        run_until_caught_up(spark, landing, BronzeSalesSink(out, store), out + "-ckpt", files_per_trigger=1)
+        lines = sorted(r.line_id for r in store.read_deliveries("bronze", "crm_sales_details").collect())
+        assert store.read("bronze", "crm_sales_details").count() == spark.table("bronze.crm_sales_details").count() == len(lines) + 1
+        return lines
+
+    assert len(lines_after("true", 9, 0)) == 2
+    # The file that delivery 9 repeats arrives late and in parts; once it is whole, its lines take the place of the others.
+    lines_after("line_no <= 2", 2, 1)
+    assert lines_after("line_no > 2", 2, 2) == [301, 302]
+    # The last batch once more, as after a failure before its checkpoint.
+    last = sales.filter("batch_id = 2 AND line_no > 2")
+    BronzeSalesSink(out, store)(last, 2)
+    assert sorted(r.line_id for r in store.read_deliveries("bronze", "crm_sales_details").collect()) == [301, 302]
+
+
 def test_delivery_lateness(spark):
     rows = {r.batch_id: r for r in deliveries.delivery_lateness(all_lines(spark)).collect()}
     # Delivery 1 (arrived 2025-01-06): SO2 is dated 2024-12-30, exactly a week earlier, so not late.

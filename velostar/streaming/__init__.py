@@ -1,6 +1,7 @@
 """Structured Streaming jobs over delivered extract files."""
 
 from velostar.streaming.deliveries import (
+    BronzeSalesSink,
     LINES_SCHEMA,
     MonthlySalesSink,
     SalesIngestSink,
@@ -11,6 +12,7 @@ from velostar.streaming.deliveries import (
 )
 
 __all__ = [
+    "BronzeSalesSink",
     "LINES_SCHEMA",
     "MonthlySalesSink",
     "SalesIngestSink",
