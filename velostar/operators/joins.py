@@ -17,6 +17,10 @@ STRING_WIDTH = 64
 """Bytes assumed per string value when sizing a broadcast; conservative against long names."""
 
 
+SPREAD = 100_000
+"""Groups over which rows without a key are spread."""
+
+
 def estimated_bytes(df: DataFrame, rows: int) -> int:
     """Upper estimate of the in-memory size of `rows` rows of `df`."""
     width = 16
@@ -69,9 +73,11 @@ def lookup_join(
 def spread_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Shuffle left join that deals fact rows with a NULL key evenly."""
     kind = dim.schema[dim_key].dataType
-    row = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-    key = F.xxhash64(F.col(fact_key).cast(kind))
+    # Small numbers, which shuffle files compress well; the key itself deals out the rows that have one.
+    spread = lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(SPREAD)).cast("int")
+    row = spread(*[F.col(f"`{c}`") for c in fact.columns])
+    key = spread(F.col(fact_key).cast(kind))
     left = fact.withColumn("_spread", F.when(F.col(fact_key).isNull(), row).otherwise(key))
-    right = dim.withColumn("_dim_spread", F.xxhash64(dim_key))
+    right = dim.withColumn("_dim_spread", spread(F.col(dim_key)))
     matches = (left[fact_key] == right[dim_key]) & (left["_spread"] == right["_dim_spread"])
     return left.join(right, matches, "left").drop("_spread", "_dim_spread")

@@ -11,13 +11,15 @@ in a sales line finds product `'X1'`. Unmatched lines keep NULL keys: no sale is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.functions import first_known, join_key
-from velostar.operators import Keyed, lookup_join, with_surrogate_key
+from velostar.operators import Keyed, lookup_join, shared_dir, with_surrogate_key
+from velostar.operators.joins import broadcast_limit
 from velostar.plans.silver import (
     SILVER_CATEGORIES_SQL,
     SILVER_CUSTOMERS_SQL,
@@ -68,6 +70,12 @@ FACT_COLUMNS = [
 ]
 
 
+SURROGATE_KEYS = ("product_key", "customer_key")
+
+KEYS_SENT = 6
+"""Keys to look up are sent to every task up to this many times the session's broadcast limit: it spares a shuffle of all sales."""
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customers with ERP birth date, gender and country, without surrogate keys.
 
@@ -145,11 +153,23 @@ def dim_products(products: DataFrame, categories: DataFrame) -> Keyed:
     return Keyed(keyed.df.select(*PRODUCT_COLUMNS), keyed.rows)
 
 
-def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame:
+def repeated_keys(dim: Keyed, key: Column) -> Keyed:
+    """The business `key` of the dimension rows that share it with others, once per row."""
+    keys = dim.df.select(key.alias("_repeated"))
+    several = keys.groupBy("_repeated").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1 AND _repeated IS NOT NULL")
+    shared_dir(keys.sparkSession)
+    rows = keys.join(several.select("_repeated"), "_repeated", "left_semi").checkpoint()
+    return Keyed(rows, rows.count())
+
+
+def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keys: Sequence[str] = SURROGATE_KEYS) -> DataFrame:
     """Silver order lines with business keys replaced by the dimensions' surrogate keys.
 
     The fact links to every current product row with the line's product number, so a number with
     two open versions doubles its lines, as the dimension defines it.
+
+    Only the surrogate keys named in `keys` are looked up. The rows are the same without the others: of their
+    dimensions only the rows that repeat lines are joined, which are few, so the sales need not be shuffled.
     """
     s = sales.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -162,20 +182,31 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed) -> DataFrame
         join_key("sls_prd_key").alias("_sale_prd_join"),
         F.col("sls_cust_id").alias("_sale_cust_join"),
     )
-    p = products.df.select("product_key", join_key("product_number").alias("_prd_join"))
-    c = customers.df.select("customer_key", F.col("customer_id").alias("_cust_id_join"))
-    joined = lookup_join(s, p, "_sale_prd_join", "_prd_join", dim_rows=products.rows)
-    joined = lookup_join(joined, c, "_sale_cust_join", "_cust_id_join", dim_rows=customers.rows)
-    return joined.select(*FACT_COLUMNS)
+    number, customer = join_key("product_number"), F.col("customer_id")
+    lookups = [("product_key", products, number, "_sale_prd_join"), ("customer_key", customers, customer, "_sale_cust_join")]
+    joined, limit = s, KEYS_SENT * broadcast_limit(s)
+    for key, dim, business_key, line_key in lookups:
+        if key in keys:
+            rows, count = dim.df.select(key, business_key.alias(f"_{key}_join")), dim.rows
+        else:
+            repeated = repeated_keys(dim, business_key)
+            rows, count = repeated.df.withColumnRenamed("_repeated", f"_{key}_join"), repeated.rows
+        if count or key in keys:
+            joined = lookup_join(joined, rows, line_key, f"_{key}_join", dim_rows=count, max_broadcast_bytes=limit)
+    return joined.select(*[c for c in FACT_COLUMNS if c in keys or c not in SURROGATE_KEYS])
 
 
 @dataclass(frozen=True)
 class Star:
-    """The gold star schema: two numbered dimensions and the sales fact."""
+    """The gold star schema: two numbered dimensions and the sales fact.
+
+    `lines` are the silver order lines of a fact that is not stored.
+    """
 
     customers: Keyed
     products: Keyed
     sales: DataFrame
+    lines: DataFrame | None = None
 
     @property
     def dim_customers(self) -> DataFrame:
@@ -189,6 +220,10 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return self.sales
 
+    def sales_by(self, *keys: str) -> DataFrame:
+        """The rows of the sales fact, of whose surrogate keys only `keys` are needed."""
+        return self.sales if self.lines is None else fact_sales(self.lines, self.products, self.customers, keys)
+
     def release(self) -> None:
         """Free the persisted dimension numbering once results built on the star are done."""
         self.customers.release()
@@ -199,7 +234,7 @@ def build_star(silver: Silver) -> Star:
     """Build both dimensions, then the fact from those same dimension rows."""
     customers = dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
     products = dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2)
-    return Star(customers, products, fact_sales(silver.crm_sales_details, products, customers))
+    return Star(customers, products, fact_sales(silver.crm_sales_details, products, customers), silver.crm_sales_details)
 
 
 # Reference SQL of the star over the bronze tables: the silver rules as CTEs, then the dimensions.
