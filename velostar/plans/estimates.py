@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostar.operators import shared_dir
 from velostar.plans.gold import Star
 
 DISTINCT_RSD = 0.01
@@ -69,11 +70,15 @@ def customer_spend_quantiles(star: Star, percentiles: Sequence[float] = SPEND_PE
     when that value's rank is within the allowed distance of p x N.
     """
     spend = (
-        star.fact_sales.filter(F.col("customer_key").isNotNull())
+        star.sales_by("customer_key").filter(F.col("customer_key").isNotNull())
         .groupBy("customer_key")
         .agg(F.sum(F.col("sales_amount").cast("long")).alias("spend"))
         .filter(F.col("spend").isNotNull())
+        .select("spend")
     )
+    # Both passes below read the sums; adding up all sales is done once.
+    shared_dir(spend.sparkSession)
+    spend = spend.checkpoint()
     ps = [float(p) for p in percentiles]
     proposed = spend.agg(F.percentile_approx("spend", F.array(*[F.lit(p) for p in ps]), QUANTILE_ACCURACY)).first()[0]
     if proposed is None:
