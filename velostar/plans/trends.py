@@ -189,7 +189,7 @@ def shipping_performance(star: Star) -> DataFrame:
     A shipment is late when it ships after its due date and impossible when it ships before the
     order date; lines without a ship date count only in `lines`.
     """
-    fact = _dated(star.fact_sales)
+    fact = _dated(star.sales_by())
     shipped = F.col("shipping_date").isNotNull()
     days = F.datediff("shipping_date", "order_date")
     return (
