@@ -149,7 +149,7 @@ def quantity_by_country(star: Star) -> DataFrame:
 
 
 def _revenue_by_name(star: Star) -> DataFrame:
-    per_product = _per_product(star.fact_sales, F.sum(F.col("sales_amount").cast("long")), "revenue")
+    per_product = _per_product(star.sales_by("product_key"), F.sum(F.col("sales_amount").cast("long")), "revenue")
     named = attach(per_product, star.products, "product_key", ["product_name"])
     return named.groupBy("product_name").agg(F.sum("revenue").alias("revenue"))
 
