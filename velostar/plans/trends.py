@@ -83,7 +83,7 @@ def product_yearly_performance(star: Star) -> DataFrame:
 
 def category_sales_share(star: Star) -> DataFrame:
     """Each category's revenue, the grand total and its share in percent to two decimals."""
-    per_product = star.fact_sales.groupBy("product_key").agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
+    per_product = star.sales_by("product_key").groupBy("product_key").agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
     with_category = attach(per_product, star.products, "product_key", ["category"])
     per_category = with_category.groupBy("category").agg(F.sum("revenue").alias("revenue"))
     # The grand total is a window over the per-category rows: one row per category, a tiny input.
