@@ -35,7 +35,7 @@ def monthly_sales_trend(star: Star) -> DataFrame:
 def running_sales_ytd(star: Star) -> DataFrame:
     """Monthly revenue with a running total that restarts every January; empty months are absent."""
     monthly = (
-        _dated(star.fact_sales)
+        _dated(star.sales_by())
         .groupBy(F.trunc("order_date", "month").alias("month_start"))
         .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
     )
