@@ -50,7 +50,7 @@ def running_sales_ytd(star: Star) -> DataFrame:
 def product_yearly_performance(star: Star) -> DataFrame:
     """Yearly revenue per product name against its integer average year and its previous selling year."""
     per_key = (
-        _dated(star.fact_sales)
+        _dated(star.sales_by("product_key"))
         .groupBy(F.year("order_date").alias("order_year"), "product_key")
         .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
     )
