@@ -62,7 +62,7 @@ def _fact_totals(fact: DataFrame) -> DataFrame:
 
 def sales_totals(star: Star) -> DataFrame:
     """Total sales, quantity, integer average price and distinct orders, as numbers and text."""
-    return _fact_totals(star.fact_sales).select(
+    return _fact_totals(star.sales_by()).select(
         "total_sales",
         "total_quantity",
         "avg_price",
