@@ -88,7 +88,7 @@ def entity_counts(star: Star) -> DataFrame:
 
 def kpi_summary(star: Star) -> DataFrame:
     """Six headline measures as a name/value list, from one pass over the fact."""
-    totals = _fact_totals(star.fact_sales)
+    totals = _fact_totals(star.sales_by())
     pairs = [
         ("Total Sales", format_n("total_sales")),
         ("Total quantity", format_n0("total_quantity")),
