@@ -37,7 +37,7 @@ def approx_monthly_customers(star: Star) -> DataFrame:
     task). Months estimated under EXACT_BELOW, at most one per calendar month of history, are
     collected as a literal list and recounted exactly from their own lines only.
     """
-    dated = star.fact_sales.filter(F.col("order_date").isNotNull()).select(
+    dated = star.sales_by("customer_key").filter(F.col("order_date").isNotNull()).select(
         F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"), "customer_key"
     )
     estimated = (
