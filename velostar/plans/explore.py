@@ -76,7 +76,7 @@ def sales_totals(star: Star) -> DataFrame:
 
 def entity_counts(star: Star) -> DataFrame:
     """Rows of both dimensions (known exactly from their numbering) and customers who ordered."""
-    ordered = star.fact_sales.agg(F.count_distinct("customer_key").alias("customers_ordered"))
+    ordered = star.sales_by("customer_key").agg(F.count_distinct("customer_key").alias("customers_ordered"))
     return ordered.select(
         F.lit(star.products.rows).cast("long").alias("total_products"),
         F.lit(star.customers.rows).cast("long").alias("total_customers"),
@@ -130,7 +130,7 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def revenue_by_customer(star: Star) -> DataFrame:
     """Sales per customer key with names, NULL sales counted as 0; one NULL-key row for unmatched."""
-    per_customer = star.fact_sales.groupBy("customer_key").agg(
+    per_customer = star.sales_by("customer_key").groupBy("customer_key").agg(
         F.sum(F.coalesce(F.col("sales_amount").cast("long"), F.lit(0))).alias("revenue")
     )
     named = attach(per_customer, star.customers, "customer_key", ["first_name", "last_name"])
@@ -141,7 +141,7 @@ def revenue_by_customer(star: Star) -> DataFrame:
 
 def quantity_by_country(star: Star) -> DataFrame:
     """Units per customer country, NULL quantity counted as 0; unmatched lines in the NULL group."""
-    per_customer = star.fact_sales.groupBy("customer_key").agg(
+    per_customer = star.sales_by("customer_key").groupBy("customer_key").agg(
         F.sum(F.coalesce(F.col("quantity").cast("long"), F.lit(0))).alias("quantity")
     )
     with_country = attach(per_customer, star.customers, "customer_key", ["country"])
