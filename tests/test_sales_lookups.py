@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velostar.operators import Keyed
+from velostar.plans import explore, trends
 from velostar.plans.gold import Star, fact_sales
 
 LINES = [("O1", "P1", 1, 10), ("O1", "P2 ", 2, 20), ("O2", "p1", 2, 30), ("O3", None, 1, 40), ("O4", "P3", None, 50), ("O5", "P9", 9, 60)]
@@ -32,3 +33,13 @@ def test_rows_do_not_depend_on_the_keys_looked_up(star, keys):
     some = star.sales_by(*keys)
     assert Counter(some.select(columns).collect()) == Counter(star.fact_sales.select(columns).collect())
     assert not {"product_key", "customer_key"} - set(keys) & set(some.columns)
+
+
+def test_sales_are_not_shuffled_for_keys_that_a_result_does_not_need(spark, star):
+    many = 10**9  # rows, too many to send to every task
+    customers, products = Keyed(star.dim_customers, many), Keyed(star.dim_products, many)
+    large = Star(customers, products, fact_sales(star.lines, products, customers), star.lines)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "_spread" not in plan(trends.running_sales_ytd(large)) + plan(trends.shipping_performance(large))
+    assert "_spread" not in plan(explore.sales_totals(large)) + plan(explore.kpi_summary(large))
+    assert plan(explore.top_products(large)).count("_dim_spread") < plan(large.sales).count("_dim_spread")

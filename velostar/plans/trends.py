@@ -21,7 +21,7 @@ def _dated(fact: DataFrame) -> DataFrame:
 def monthly_sales_trend(star: Star) -> DataFrame:
     """Revenue, distinct customers and units per calendar month of the order date."""
     return (
-        _dated(star.fact_sales)
+        _dated(star.sales_by("customer_key"))
         .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
         .agg(
             F.sum(F.col("sales_amount").cast("long")).alias("revenue"),
@@ -130,7 +130,7 @@ def spending_segment(lifespan, spending, new_label: str) -> F.Column:
 
 def customer_segment_counts(star: Star) -> DataFrame:
     """Customers per spending segment over all fact rows; the NULL customer group adds 0."""
-    per_customer = star.fact_sales.groupBy("customer_key").agg(
+    per_customer = star.sales_by("customer_key").groupBy("customer_key").agg(
         F.sum(F.col("sales_amount").cast("long")).alias("spending"),
         months_between_calendar(F.min("order_date"), F.max("order_date")).alias("lifespan"),
     )
@@ -150,7 +150,7 @@ def customer_cohorts(star: Star) -> DataFrame:
     lines a customer has. Unmatched lines (NULL customer) belong to no cohort.
     """
     per_month = (
-        star.fact_sales.filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        star.sales_by("customer_key").filter(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
         .groupBy("customer_key", F.trunc("order_date", "month").alias("order_month"))
         .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
     )
@@ -169,7 +169,7 @@ def revenue_by_country_month(star: Star) -> DataFrame:
     sees at most one row per customer and month; unmatched lines fall in the NULL country.
     """
     per_customer = (
-        _dated(star.fact_sales)
+        _dated(star.sales_by("customer_key"))
         .groupBy("customer_key", F.trunc("order_date", "month").alias("month_start"))
         .agg(F.sum(F.col("sales_amount").cast("long")).alias("revenue"))
     )
