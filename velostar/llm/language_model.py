@@ -4,7 +4,10 @@ Words are put into classes by exchange: words move to the class where the corpus
 likely. A word's probability is then that of its class after the class before it, times that of the
 word within its class. The most frequent words are exchanged first, one after another, and give the
 classes a start. Then all words of the vocabulary move in sweeps: a stored table lists the neighbours of
-each word, from which tasks count the classes beside it, and only the counts of class after class are gathered.
+each word, from which tasks count the classes beside it.
+
+Words have numbers, by which tasks find the classes of neighbours in an array of one byte a word. What stands
+beside the most frequent words is listed with their rarer neighbours. Vocabularies too large to be sent are joined.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from velostar.llm.common import slices, table, with_python_columns
 from velostar.llm.scratch import Scratch
-from velostar.llm.words import mix, word_hashes
+from velostar.llm.words import mix, prefix_sums, range_hashes, word_bounds, word_hashes
 
 #: Classes of words, and the frequent words that give them a start.
 CLASSES, FIRST_WORDS = 48, 1500
@@ -29,10 +32,12 @@ END_CLASS, OTHER = CLASSES, CLASSES + 1
 LEAST_GAIN, SWEEPS = 1e-3, 6
 #: Counts sent to every task: those of the most frequent words. Rarer words are looked up by a join.
 SENT_WORDS = 500_000
-#: Vocabularies up to this size are sent to every task with their classes (17 bytes a word); larger ones are joined.
-SENT_CLASSES = 4_000_000
-#: A word with so many neighbours in one slice of texts is counted by several tasks.
+#: Vocabularies up to this size are sent to every task: 8 bytes a word to number it, then 2 in each sweep; larger ones are joined.
+SENT_CLASSES = 32_000_000
+#: When they are joined, a word with so many neighbours in one slice of texts is counted by several tasks.
 SPREAD_FROM = 100
+#: Neighbours listed in one row of numbered words, about, and words that are compared with all classes at once.
+ROW_NEIGHBOURS, COMPARED = 2 << 20, 2000
 #: Weight of a class's overall frequency in its transition probabilities.
 PRIOR = 5.0
 
@@ -44,6 +49,17 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
+def all_tokens(texts: pa.Array) -> np.ndarray:
+    """The tokens of all `texts`, one text after another."""
+    texts, found = [t or b"" for t in texts.cast(pa.binary()).to_pylist()], [np.zeros(0, np.uint64)]
+    for i in range(0, len(texts), 16):  # few enough to stay in the processor's cache
+        data = np.frombuffer(b"\n".join(texts[i : i + 16]).lower(), np.uint8)
+        starts, ends = word_bounds(data)
+        words = range_hashes(prefix_sums(data), starts, ends)
+        found.append(np.insert(words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts[i : i + 16]])), END))
+    return np.concatenate(found)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """`word` (hash) and count `n` of every token of the one text column."""
 
@@ -51,7 +67,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 if part.num_rows:
-                    words, n = np.unique(np.concatenate([tokens(t.as_py()) for t in part.column(0)]), return_counts=True)
+                    words, n = np.unique(all_tokens(part.column(0)), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -94,6 +110,11 @@ def _entries(beside: DataFrame) -> DataFrame:
     return beside.select("word", F.explode(F.arrays_zip("others", "times")).alias("of")).select("word", "of.*")
 
 
+def _half() -> Column:
+    """Which half of the words a `word` is in."""
+    return F.pmod(F.xxhash64("word"), F.lit(2))
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -142,18 +163,26 @@ def _matrix(counts: DataFrame, size: int) -> np.ndarray:
     return matrix
 
 
-def first_classes(pairs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """`word` and `class` of the end and of the `frequent` words, by exchange among these alone."""
-    spark, words = pairs.sparkSession, [w for w in frequent.tolist() if w != int(END)] + [int(END)]
+def _start(follow: np.ndarray) -> np.ndarray:
+    """Classes of the most frequent words and, behind them, the end, by exchange among these alone.
+
+    `follow` says how often each of them, and behind them all other words, follows each other one.
+    """
+    other = len(follow) - 1
+    start = np.append(np.arange(other - 1) % CLASSES, [END_CLASS, OTHER])
+    return exchange(follow, start, CLASSES, np.arange(other - 1))[:other]
+
+
+def first_classes(pairs: DataFrame, words: np.ndarray) -> DataFrame:
+    """`word` and `class` of the most frequent `words`, of which the end is last."""
+    spark, words = pairs.sparkSession, words.tolist()
     units = F.broadcast(spark.createDataFrame(list(zip(words, range(len(words)))), "word long, unit int"))
     other = len(words)
     placed = pairs.join(units.select(F.col("word").alias("a"), F.col("unit").alias("i")), "a", "left")
     placed = placed.join(units.select(F.col("word").alias("b"), F.col("unit").alias("j")), "b", "left")
     keys = [F.coalesce(c, F.lit(other)).alias(c) for c in ("i", "j")]
     follow = _matrix(placed.groupBy(*keys).agg(F.sum("n")), other + 1)
-    start = np.append(np.arange(other - 1) % CLASSES, [END_CLASS, OTHER])
-    classes = exchange(follow, start, CLASSES, np.arange(other - 1))
-    return spark.createDataFrame(list(zip(words, classes.tolist())), "word long, class int")
+    return spark.createDataFrame(list(zip(words, _start(follow).tolist())), "word long, class int")
 
 
 def _gathered(counts: DataFrame) -> DataFrame:
@@ -163,48 +192,13 @@ def _gathered(counts: DataFrame) -> DataFrame:
     return summed.groupBy(*word).agg(F.collect_list(F.struct("slot", "n")).alias("near"))
 
 
-def neighbour_classes(scratch: Scratch, beside: DataFrame, classes: DataFrame, types: int) -> DataFrame:
-    """The rows of `classes` (one per word, `types` in all) with `near`: how often (`n`) each class follows
-    the word (`slot` is the class) or stands before it (the class behind all others).
-
-    Up to `SENT_CLASSES` words, the classes are sent to the tasks, which count the neighbours where they
-    lie. Only words whose occurrences are spread over several tasks or batches are then added up.
-    """
-    if types > SENT_CLASSES:
-        known = classes.select(F.col("word").alias("others"), "class")
-        slot = F.col("class") + F.when(F.col("times") < 0, OTHER + 1).otherwise(0)
-        counts = _entries(beside).join(known, "others").groupBy("word", slot.alias("slot")).agg(F.sum(F.abs("times")).alias("n"))
-        return scratch.write(_gathered(counts.join(classes, "word")))
-
-    sent = classes.toArrow().sort_by("word")
-    words, occurrences, of = (sent.column(c).to_numpy() for c in ("word", "occurrences", "class"))
-    of, slots = of.astype(np.int8), 2 * (OTHER + 1)
-
-    def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            word, others, times = batch.columns
-            word = word.to_numpy()
-            first = np.append(True, word[1:] != word[:-1])
-            row = np.repeat(np.cumsum(first) - 1, others.value_lengths().to_numpy())
-            n = times.flatten().to_numpy()
-            slot = of[np.searchsorted(words, others.flatten().to_numpy())] + np.where(n < 0, OTHER + 1, 0)
-            word = word[first]
-            at = np.searchsorted(words, word)
-            counts = np.bincount(row * slots + slot, weights=np.abs(n), minlength=len(word) * slots).astype(np.int64).reshape(-1, slots)
-            # Each occurrence has one token before it, so these tell whether all of them are here.
-            whole = counts[:, OTHER + 1 :].sum(1) == occurrences[at]
-            rows, found = np.nonzero(counts)
-            near = pa.StructArray.from_arrays([pa.array(found, pa.int32()), pa.array(counts[rows, found])], names=["slot", "n"])
-            near = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum((counts > 0).sum(1))), pa.int32()), near)
-            columns = [pa.array(word), pa.array(occurrences[at]), pa.array(of[at], pa.int32()), near, pa.array(whole)]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "occurrences", "class", "near", "whole"])
-
-    counted = "word long, occurrences long, class int, near array<struct<slot: int, n: long>>, whole boolean"
-    counted = scratch.write(beside.mapInArrow(run, counted))
-    parts = counted.filter("NOT whole").select("word", "occurrences", "class", F.inline("near"))
-    return counted.filter("whole").drop("whole").unionByName(_gathered(parts))
+def neighbour_classes(scratch: Scratch, beside: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of `classes` (one per word) with `near`: how often (`n`) each class follows the word
+    (`slot` is the class) or stands before it (the class behind all others)."""
+    known = classes.select(F.col("word").alias("others"), "class")
+    slot = F.col("class") + F.when(F.col("times") < 0, OTHER + 1).otherwise(0)
+    counts = _entries(beside).join(known, "others").groupBy("word", slot.alias("slot")).agg(F.sum(F.abs("times")).alias("n"))
+    return scratch.write(_gathered(counts.join(classes, "word")))
 
 
 def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray, between: np.ndarray) -> np.ndarray:
@@ -220,16 +214,14 @@ def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndar
     sides = np.vstack((between.T, between))[:, :CLASSES]  # a row per slot, a column per class to move to
     sizes = np.stack((between.sum(1), between.sum(0)))[:, :CLASSES]
 
-    def gains(now: np.ndarray, more: np.ndarray, of: np.ndarray) -> np.ndarray:
-        rows = np.flatnonzero(of < CLASSES)
-        now[rows, of[rows]] = np.maximum(now[rows, of[rows]] - more[rows], 0)  # without the word itself
+    def gains(now: np.ndarray, more: np.ndarray) -> np.ndarray:
         return _xlogx(now + more[:, None]) - _xlogx(now)
 
     total = np.zeros((len(own), CLASSES))
     if len(word):
         # Most counts are small, so the same class and count come up for many words: each gain is computed once.
         kinds, kind = np.unique(slot + n * len(sides), return_inverse=True)
-        per_kind = gains(sides[(kinds % len(sides)).astype(int)], kinds // len(sides), np.full(len(kinds), CLASSES))
+        per_kind = gains(sides[(kinds % len(sides)).astype(int)], kinds // len(sides))
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         total[word[first]] = np.add.reduceat(per_kind[kind], first)
         # In its own class, a word is not counted as its neighbour's neighbour.
@@ -239,10 +231,16 @@ def best_classes(own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndar
         change = _xlogx(others + n[at]) - _xlogx(others) - per_kind[kind[at], home]
         placed_words = np.flatnonzero(own < CLASSES)
         total[placed_words, own[placed_words]] += np.bincount(word[at], weights=change, minlength=len(own))[placed_words]
+    at = np.flatnonzero(own < CLASSES)
     for side in (0, 1):
         here = slot // (OTHER + 1) == side
         count = np.bincount(word[here], weights=n[here], minlength=len(own))
-        total -= gains(np.repeat(sizes[side : side + 1], len(own), 0), count, own)
+        # Most words are equally rare.
+        kinds, kind = np.unique(count, return_inverse=True)
+        change = gains(np.repeat(sizes[side : side + 1], len(kinds), 0), kinds)[kind]
+        home = np.maximum(sizes[side, own[at]] - count[at], 0)  # without the word itself
+        change[at, own[at]] = _xlogx(home + count[at]) - _xlogx(home)
+        total -= change
     # An empty class would draw all words that move at the same time.
     total[:, (sizes.sum(0) == 0) & (sizes.sum() > 0)] = -np.inf
     best = total.argmax(1)
@@ -275,32 +273,248 @@ def _moved(near: DataFrame, between: np.ndarray) -> DataFrame:
     return with_python_columns(near, "class int", prepare).select("word", "occurrences", "class")
 
 
-def exchange_vocabulary(
-    scratch: Scratch, beside: DataFrame, vocabulary: DataFrame, types: int, start: DataFrame
-) -> tuple[DataFrame, np.ndarray]:
-    """`word`, `occurrences` and `class` of the whole vocabulary, and how often each class follows each other one.
+def _sweeps(count, move):
+    """What `count` and `move` come to: the classes kept, and how often each class follows each other one.
 
-    Words missing in `start` are all placed by the first sweep, by their neighbours in `start`. Later,
-    half of the words move at a time, so that words which attract each other do not swap places for ever.
+    `count` gives the present classes and these counts; `move(sweep, between)` moves the words whose turn it is. Words
+    without a class are all placed by the first sweep. Later, half of the words move at a time, so that words
+    which attract each other do not swap places for ever.
     """
-    placed = vocabulary.join(F.broadcast(start), "word", "left")
-    classes = scratch.write(placed.select("word", F.col("n").alias("occurrences"), F.coalesce("class", F.lit(OTHER)).alias("class")))
     kept, best = None, -np.inf
     for sweep in range(SWEEPS + 1):
-        near = neighbour_classes(scratch, beside, classes, types)
-        follows = near.select("class", F.explode("near").alias("of")).filter(F.col("of.slot") <= OTHER)
-        between = _matrix(follows.groupBy("class", "of.slot").agg(F.sum("of.n")), OTHER + 1)
+        classes, between = count()
         likely = _xlogx(between).sum() - _xlogx(between.sum(0)).sum() - _xlogx(between.sum(1)).sum()
         if sweep < 2 or likely > best:
             kept = classes, between
         if sweep == SWEEPS or sweep > 2 and likely - best <= LEAST_GAIN * between.sum():
-            break
+            return kept
         best = max(best, likely) if sweep > 1 else likely
-        turn = (F.col("class") == OTHER) if sweep == 0 else F.pmod(F.xxhash64("word"), F.lit(2)) == sweep % 2
+        move(sweep, between, kept[0])
+
+
+def exchange_vocabulary(scratch: Scratch, beside: DataFrame, vocabulary: DataFrame, start: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """`word`, `n` and `class` of the whole vocabulary, and how often each class follows each other one.
+
+    Words missing in `start` are placed by their neighbours in `start`.
+    """
+    placed = vocabulary.join(F.broadcast(start), "word", "left")
+    classes = scratch.write(placed.select("word", F.col("n").alias("occurrences"), F.coalesce("class", F.lit(OTHER)).alias("class")))
+    near = None
+
+    def count():
+        nonlocal near
+        near = neighbour_classes(scratch, beside, classes)
+        follows = near.select("class", F.explode("near").alias("of")).filter(F.col("of.slot") <= OTHER)
+        return classes, _matrix(follows.groupBy("class", "of.slot").agg(F.sum("of.n")), OTHER + 1)
+
+    def move(sweep: int, between: np.ndarray, kept: DataFrame):
+        nonlocal classes
+        turn = (F.col("class") == OTHER) if sweep == 0 else _half() == sweep % 2
         classes = scratch.write(_moved(near.withColumn("turn", turn), between))
-        scratch.keep_only(beside, classes, kept[0])
-    scratch.keep_only(kept[0])
-    return kept
+        scratch.keep_only(beside, classes, kept)
+
+    kept, between = _sweeps(count, move)
+    scratch.keep_only(kept)
+    return kept.withColumnRenamed("occurrences", "n"), between
+
+
+@dataclass
+class Numbers:
+    """Numbers of all words of a vocabulary: first the `frequent` ones, in their order, then the `rare` ones, which ascend."""
+
+    frequent: np.ndarray
+    rare: np.ndarray
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The numbers of `words`, which all are in the vocabulary."""
+        order = np.argsort(self.frequent)
+        at = np.minimum(np.searchsorted(self.frequent[order], words), len(order) - 1)
+        found = order[at]
+        others = np.flatnonzero(self.frequent[found] != words)
+        found[others] = len(order) + np.searchsorted(self.rare, words[others])
+        return found
+
+
+def _strips(counts: np.ndarray) -> list[tuple]:
+    """`counts` in pieces that several tasks can add up, as rows of the tables below; their `part` is below zero."""
+    return [(-1 - i, b"", b"", strip.astype(np.int64).tobytes()) for i, strip in enumerate(np.array_split(counts.ravel(), 8))]
+
+
+_LISTED = "part int, words binary, lengths binary, others binary"
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "words", "lengths", "others"])
+
+
+def _listed(part: int, entries: np.ndarray) -> tuple:
+    """A row of the sorted `entries` (word << 32 | neighbour): the words, how many neighbours each has, and these."""
+    words = (entries >> 32).astype(np.int32)
+    first = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else np.zeros(0, int)
+    lengths = np.diff(first, append=len(words)).astype(np.int32)
+    return part, words[first].tobytes(), lengths.tobytes(), entries.astype(np.int32).tobytes()
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(row[c], np.int32) for c in ("words", "lengths", "others"))
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """One row for each `part`: strips are added up, lists of neighbours put together."""
+
+    def run(batches):
+        def merge(part: int, found: list[dict]) -> pa.RecordBatch:
+            if part < 0:
+                return _rows([(part, b"", b"", sum(np.frombuffer(r["others"], np.int64) for r in found).tobytes())])
+            lists = [_unpacked(r) for r in found]
+            entries = np.concatenate([np.repeat(w, n).astype(np.int64) << 32 | o for w, n, o in lists])
+            entries.sort()
+            return _rows([_listed(part, entries)])
+
+        part, found = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if found and row["part"] != part:
+                    yield merge(part, found)
+                    found = []
+                part = row["part"]
+                found.append(row)
+        if found:
+            yield merge(part, found)
+
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, _LISTED)
+
+
+def _total(rows: DataFrame) -> np.ndarray:
+    """The counts of which `rows` has the strips, added up."""
+    strips = rows.filter("part < 0").select("part", "others").toArrow().sort_by([("part", "descending")])
+    return np.frombuffer(b"".join(strips.column("others").to_pylist()), np.int64)
+
+
+def list_neighbours(texts: DataFrame, numbers: Numbers, parts: int) -> DataFrame:
+    """All neighbours of the rare words, in `parts` rows of ascending words, and how often frequent words follow each other.
+
+    A neighbour is twice its number, and one more if it stands before the word; it is listed as often as it stands there.
+    """
+    frequent, size = len(numbers.frequent), len(numbers.frequent) + 1
+    bounds = frequent + np.arange(1, parts) * len(numbers.rare) // parts
+
+    def run(batches):
+        follow = np.zeros(size * size, dtype=np.int64)
+        end = numbers.of(np.array([END]))
+        for batch in batches:
+            for part in slices(batch):
+                if not part.num_rows:
+                    continue
+                b = numbers.of(all_tokens(part.column(0)))
+                a = np.append(end, b[:-1])
+                follow += np.bincount(np.minimum(a, frequent) * size + np.minimum(b, frequent), minlength=size * size)
+                entries = np.concatenate(((a << 32 | 2 * b)[a >= frequent], (b << 32 | 2 * a + 1)[b >= frequent]))
+                entries.sort()
+                pieces = np.split(entries, np.searchsorted(entries, bounds << 32))
+                if len(entries):
+                    yield _rows([_listed(i, piece) for i, piece in enumerate(pieces) if len(piece)])
+        yield _rows(_strips(follow))
+
+    return _merged(texts.mapInArrow(run, _LISTED))
+
+
+def _near_counts(beside: DataFrame, classes: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """From the listed neighbours, how often the classes of rare words stand beside each of the `frequent` words (slots
+    as in `neighbour_classes`), and how often each class follows each other one where a rare word takes part."""
+    size = OTHER + 1
+
+    def run(batches):
+        near, between = np.zeros(frequent * 2 * size, dtype=np.int64), np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, lengths, others = _unpacked(row)
+                own, other, before = np.repeat(classes[words], lengths).astype(np.int32), others >> 1, (others & 1).astype(bool)
+                known = other < frequent
+                near += np.bincount(other[known] * (2 * size) + own[known] + np.where(before[known], 0, size), minlength=len(near))
+                of = classes[other].astype(np.int32)
+                # A pair of rare words is listed with both.
+                pairs = np.where(before, of * size + own, own * size + of)[~before | known]
+                between += np.bincount(pairs, minlength=len(between))
+        yield _rows(_strips(np.append(near, between)))
+
+    counts = _total(_merged(beside.filter("part >= 0").mapInArrow(run, _LISTED)))
+    counts = counts if len(counts) else np.zeros(frequent * 2 * size + size * size, dtype=np.int64)
+    return counts[: frequent * 2 * size].reshape(frequent, 2 * size), counts[frequent * 2 * size :].reshape(size, size)
+
+
+def _move(own: np.ndarray, counts: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The best classes of words of which `counts` has a row of neighbouring classes each."""
+    word, slot = np.nonzero(counts)
+    return best_classes(own.astype(np.int64), word, slot, counts[word, slot].astype(float), between).astype(np.int8)
+
+
+def _rare_moved(beside: DataFrame, classes: np.ndarray, turn: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The classes of all rare words after each that has its `turn` moved to its best one."""
+    slots = 2 * (OTHER + 1)
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, lengths, others = _unpacked(row)
+                moved, stops = classes[words], np.cumsum(lengths)
+                for i in range(0, len(words), COMPARED):
+                    asked = turn[words[i : i + COMPARED]]
+                    listed = others[stops[i] - lengths[i] : stops[min(i + COMPARED, len(words)) - 1]]
+                    of = np.repeat(np.where(asked, np.cumsum(asked) - 1, -1), lengths[i : i + COMPARED])
+                    listed, of = listed[of >= 0], of[of >= 0]
+                    slot = classes[listed >> 1] + (listed & 1) * (OTHER + 1)
+                    counts = np.bincount(of * slots + slot, minlength=asked.sum() * slots).reshape(-1, slots)
+                    moved[i : i + COMPARED][asked] = _move(moved[i : i + COMPARED][asked], counts, between)
+                yield pa.RecordBatch.from_arrays([pa.array([row["part"]], pa.int32()), pa.array([moved.tobytes()])], names=["part", "classes"])
+
+    found = beside.filter("part >= 0").mapInArrow(run, "part int, classes binary").toArrow().sort_by("part")
+    return np.frombuffer(b"".join(found.column("classes").to_pylist()), np.int8)
+
+
+def exchange_numbered(scratch: Scratch, texts: DataFrame, vocabulary: DataFrame, frequent: np.ndarray, tokens: int) -> tuple[DataFrame, np.ndarray]:
+    """The same as `exchange_vocabulary`, for vocabularies that can be sent to every task."""
+    sent = vocabulary.select("word", (_half() == 1).alias("half")).toArrow()
+    words, half = sent.column("word").to_numpy().view(np.uint64), sent.column("half").to_numpy()
+    order = np.argsort(words)
+    words, half = words[order], half[order]
+    frequent = frequent.view(np.uint64)
+    is_rare = ~np.isin(words, frequent)
+    numbers = Numbers(frequent, words[is_rare])
+    known = np.minimum(np.searchsorted(words, frequent), max(len(words) - 1, 0))
+    half = np.append(half[known] if len(words) else np.zeros(len(frequent), bool), half[is_rare])
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // ROW_NEIGHBOURS)
+    beside = scratch.write(list_neighbours(texts, numbers, parts))
+    count_of, size = len(frequent), OTHER + 1
+    follow = _total(beside).reshape(count_of + 1, count_of + 1).astype(float)
+    classes = np.append(_start(follow), np.full(len(numbers.rare), OTHER)).astype(np.int8)
+    follow, near = follow[:-1, :-1], None
+
+    def count():
+        nonlocal near
+        member = np.eye(size)[classes[:count_of]]
+        near, between = _near_counts(beside, classes, count_of)
+        near = near + np.hstack((follow @ member, follow.T @ member))
+        return classes, between + member.T @ follow @ member
+
+    def move(sweep: int, between: np.ndarray, kept: np.ndarray):
+        nonlocal classes
+        turn = classes == OTHER if sweep == 0 else half == (sweep % 2 == 1)
+        first, asked = classes[:count_of].copy(), turn[:count_of]
+        first[asked] = _move(first[asked], near[asked], between)
+        moved = np.append(first, _rare_moved(beside, classes, turn, between))
+        spread = np.append(numbers.frequent, numbers.rare).view(np.int64) % CLASSES
+        classes = np.where(moved == OTHER, spread, moved).astype(np.int8)
+
+    kept, between = _sweeps(count, move)
+
+    def prepare():
+        return lambda batch: {"class": kept[numbers.of(batch.column(batch.schema.get_field_index("word")).to_numpy().view(np.uint64))]}
+
+    placed = scratch.write(with_python_columns(vocabulary, "class int", prepare))
+    scratch.keep_only(placed)
+    return placed, between
 
 
 @dataclass
@@ -352,13 +566,16 @@ class ClassModel:
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the training `texts` (one column), and `word`, `n` and `class` of their vocabulary."""
     scratch = Scratch(texts.sparkSession)
-    vocabulary, beside = scratch.write(count_words(texts)), scratch.write(count_neighbours(texts))
+    vocabulary = scratch.write(count_words(texts))
     total, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ranked = vocabulary.orderBy(F.desc("n"), "word")
-    pairs = _entries(beside).filter("times > 0").toDF("a", "b", "n")
-    start = first_classes(pairs, ranked.limit(FIRST_WORDS).toArrow().column("word").to_numpy())
-    classes, between = exchange_vocabulary(scratch, beside, vocabulary, int(types), start)
-    vocabulary = classes.withColumnRenamed("occurrences", "n")
+    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FIRST_WORDS).toArrow().column("word").to_numpy()
+    frequent = np.append(frequent[frequent != int(END)], int(END))
+    if types <= SENT_CLASSES:
+        vocabulary, between = exchange_numbered(scratch, texts, vocabulary, frequent, int(total))
+    else:
+        beside = scratch.write(count_neighbours(texts))
+        start = first_classes(_entries(beside).filter("times > 0").toDF("a", "b", "n"), frequent)
+        vocabulary, between = exchange_vocabulary(scratch, beside, vocabulary, start)
     class_types = np.zeros(OTHER)
     for row in vocabulary.groupBy("class").count().collect():
         class_types[row["class"]] = row["count"]
