@@ -43,3 +43,12 @@ def test_sales_are_not_shuffled_for_keys_that_a_result_does_not_need(spark, star
     assert "_spread" not in plan(trends.running_sales_ytd(large)) + plan(trends.shipping_performance(large))
     assert "_spread" not in plan(explore.sales_totals(large)) + plan(explore.kpi_summary(large))
     assert plan(explore.top_products(large)).count("_dim_spread") < plan(large.sales).count("_dim_spread")
+
+
+def test_sales_are_added_up_before_their_keys_are_looked_up(spark, star):
+    revenue = {"revenue": F.sum("sales_amount"), "rows": F.count("*")}
+    for key in ("product_key", "customer_key"):
+        expected = star.fact_sales.groupBy(key).agg(*[c.alias(n) for n, c in revenue.items()])
+        assert Counter(star.totals_by(key, **revenue).collect()) == Counter(expected.collect())
+    large = Star(Keyed(star.dim_customers, 10**9), Keyed(star.dim_products, 10**9), star.sales, star.lines)
+    assert "_spread" not in explore.bottom_products(large)._jdf.queryExecution().optimizedPlan().toString()

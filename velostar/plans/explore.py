@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar import AS_OF
@@ -117,14 +117,13 @@ def avg_cost_by_category(products: DataFrame) -> DataFrame:
     return magnitude(products, "category", int_avg("cost"), "avg_cost")
 
 
-def _per_product(fact: DataFrame, measure: Column, name: str) -> DataFrame:
-    return fact.groupBy("product_key").agg(measure.alias(name))
+def _revenue_per_product(star: Star) -> DataFrame:
+    return star.totals_by("product_key", revenue=F.sum(F.col("sales_amount").cast("long")))
 
 
 def revenue_by_category(star: Star) -> DataFrame:
     """Sales per category; unmatched lines and products without category form the NULL group."""
-    per_product = _per_product(star.sales_by("product_key"), F.sum(F.col("sales_amount").cast("long")), "revenue")
-    with_category = attach(per_product, star.products, "product_key", ["category"])
+    with_category = attach(_revenue_per_product(star), star.products, "product_key", ["category"])
     return magnitude(with_category, "category", F.sum("revenue"), "revenue")
 
 
@@ -149,8 +148,7 @@ def quantity_by_country(star: Star) -> DataFrame:
 
 
 def _revenue_by_name(star: Star) -> DataFrame:
-    per_product = _per_product(star.sales_by("product_key"), F.sum(F.col("sales_amount").cast("long")), "revenue")
-    named = attach(per_product, star.products, "product_key", ["product_name"])
+    named = attach(_revenue_per_product(star), star.products, "product_key", ["product_name"])
     return named.groupBy("product_name").agg(F.sum("revenue").alias("revenue"))
 
 

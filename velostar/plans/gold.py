@@ -162,6 +162,14 @@ def repeated_keys(dim: Keyed, key: Column) -> Keyed:
     return Keyed(rows, rows.count())
 
 
+def _lookups(products: Keyed, customers: Keyed) -> dict[str, tuple[Keyed, Column, str]]:
+    """Per surrogate key its dimension, the business key there, and the column of the order lines that holds it."""
+    return {
+        "product_key": (products, join_key("product_number"), "_sale_prd_join"),
+        "customer_key": (customers, F.col("customer_id"), "_sale_cust_join"),
+    }
+
+
 def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keys: Sequence[str] = SURROGATE_KEYS) -> DataFrame:
     """Silver order lines with business keys replaced by the dimensions' surrogate keys.
 
@@ -171,6 +179,11 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keys: Sequen
     Only the surrogate keys named in `keys` are looked up. The rows are the same without the others: of their
     dimensions only the rows that repeat lines are joined, which are few, so the sales need not be shuffled.
     """
+    return fact_lines(sales, products, customers, keys).select(*[c for c in FACT_COLUMNS if c in keys or c not in SURROGATE_KEYS])
+
+
+def fact_lines(sales: DataFrame, products: Keyed, customers: Keyed, keys: Sequence[str], left_out: str | None = None) -> DataFrame:
+    """The rows of `fact_sales` with the business keys of their lines; the dimension of the key `left_out` repeats none."""
     s = sales.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -182,10 +195,10 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keys: Sequen
         join_key("sls_prd_key").alias("_sale_prd_join"),
         F.col("sls_cust_id").alias("_sale_cust_join"),
     )
-    number, customer = join_key("product_number"), F.col("customer_id")
-    lookups = [("product_key", products, number, "_sale_prd_join"), ("customer_key", customers, customer, "_sale_cust_join")]
     joined, limit = s, KEYS_SENT * broadcast_limit(s)
-    for key, dim, business_key, line_key in lookups:
+    for key, (dim, business_key, line_key) in _lookups(products, customers).items():
+        if key == left_out:
+            continue
         if key in keys:
             rows, count = dim.df.select(key, business_key.alias(f"_{key}_join")), dim.rows
         else:
@@ -193,7 +206,7 @@ def fact_sales(sales: DataFrame, products: Keyed, customers: Keyed, keys: Sequen
             rows, count = repeated.df.withColumnRenamed("_repeated", f"_{key}_join"), repeated.rows
         if count or key in keys:
             joined = lookup_join(joined, rows, line_key, f"_{key}_join", dim_rows=count, max_broadcast_bytes=limit)
-    return joined.select(*[c for c in FACT_COLUMNS if c in keys or c not in SURROGATE_KEYS])
+    return joined
 
 
 @dataclass(frozen=True)
@@ -224,6 +237,20 @@ class Star:
         """The rows of the sales fact, of whose surrogate keys only `keys` are needed."""
         return self.sales if self.lines is None else fact_sales(self.lines, self.products, self.customers, keys)
 
+    def totals_by(self, key: str, **totals: Column) -> DataFrame:
+        """The `totals` (sums or counts over the rows of the sales fact) per surrogate `key`.
+
+        Sales are added up by the dimension's business key first, so that only one row for each is looked up.
+        """
+        measures = [total.alias(name) for name, total in totals.items()]
+        if self.lines is None:
+            return self.sales.groupBy(key).agg(*measures)
+        lines = fact_lines(self.lines, self.products, self.customers, keys=(), left_out=key)
+        dim, business_key, line_key = _lookups(self.products, self.customers)[key]
+        rows = dim.df.select(key, business_key.alias("_business_key"))
+        found = lookup_join(lines.groupBy(line_key).agg(*measures), rows, line_key, "_business_key", dim_rows=dim.rows, spread_hot_keys=False)
+        return found.groupBy(key).agg(*[F.sum(name).alias(name) for name in totals])
+
     def release(self) -> None:
         """Free the persisted dimension numbering once results built on the star are done."""
         self.customers.release()
