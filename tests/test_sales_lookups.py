@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velostar.operators import Keyed
-from velostar.plans import explore, trends
+from velostar.plans import explore, reports, trends
 from velostar.plans.gold import Star, fact_sales
 
 LINES = [("O1", "P1", 1, 10), ("O1", "P2 ", 2, 20), ("O2", "p1", 2, 30), ("O3", None, 1, 40), ("O4", "P3", None, 50), ("O5", "P9", 9, 60)]
@@ -50,5 +50,7 @@ def test_sales_are_added_up_before_their_keys_are_looked_up(spark, star):
     for key in ("product_key", "customer_key"):
         expected = star.fact_sales.groupBy(key).agg(*[c.alias(n) for n, c in revenue.items()])
         assert Counter(star.totals_by(key, **revenue).collect()) == Counter(expected.collect())
+    assert sorted(reports.fact_unmatched_keys(star).collect()) == [("no_customer", 2, 110), ("no_order_date", 0, 0), ("no_product", 2, 100)]
     large = Star(Keyed(star.dim_customers, 10**9), Keyed(star.dim_products, 10**9), star.sales, star.lines)
-    assert "_spread" not in explore.bottom_products(large)._jdf.queryExecution().optimizedPlan().toString()
+    for result in (reports.fact_unmatched_keys(large), explore.bottom_products(large)):
+        assert "_spread" not in result._jdf.queryExecution().optimizedPlan().toString()
