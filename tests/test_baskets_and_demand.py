@@ -70,6 +70,13 @@ def test_forecasts_beat_last_year_and_ignore_later_lines(spark, history):
     assert all(later[r.product_number, r.month_start].forecast_units == r.forecast_units for r in tried)
 
 
+def test_forecasts_add_up_all_sales_once(spark, history):
+    versions = spark.createDataFrame([("P1", None)], VERSIONS)
+    forecast = demand.product_demand_forecast(spark.createDataFrame(history, SALES), versions, 2024)
+    # The sales are read while the histories are stored, not again for the result.
+    assert "sls_quantity" not in forecast._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecast_without_sales(spark):
     empty, versions = spark.createDataFrame([], SALES), spark.createDataFrame([("P", None)], VERSIONS)
     assert demand.product_demand_forecast(empty, versions, 2024).count() == 0

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.functions import join_key
+from velostar.operators import shared_dir
 from velostar.plans.silver import SILVER_PRODUCTS_SQL, SILVER_SALES_SQL
 
 WINDOWS = (6, 12, 24, 36)
@@ -83,6 +84,9 @@ def product_demand_forecast(sales: DataFrame, products: DataFrame, year: int) ->
     months = F.sequence(F.lit(first), F.lit(year * 12 + 11))
     units = F.transform(months, lambda m: F.coalesce(F.try_element_at("of", m), F.lit(0)).cast("long"))
     histories = by_month.filter(F.col("since") < year * 12).join(known, "product_number", "left_semi").select("product_number", units.alias("units"))
+    # Read three times below; all sales are added up once.
+    shared_dir(histories.sparkSession)
+    histories = histories.checkpoint()
 
     def added_up(df: DataFrame, column: str) -> np.ndarray:
         sums = df.select(F.posexplode(column).alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
