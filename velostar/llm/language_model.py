@@ -12,7 +12,10 @@ beside the most frequent words is listed with their rarer neighbours. Vocabulari
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,10 @@ SENT_CLASSES = 32_000_000
 SPREAD_FROM = 100
 #: Neighbours listed in one row of numbered words, about, and words that are compared with all classes at once.
 ROW_NEIGHBOURS, COMPARED = 2 << 20, 2000
+#: Tables of counts are added up in so many pieces, and neighbours counted so many at a time, to bound a worker's memory.
+STRIPS, COUNTED, BATCH_BYTES = 64, 1 << 19, 8 << 20
+#: The words of about so many bytes of text are looked up at once.
+TOKEN_BYTES = 1 << 20
 #: Weight of a class's overall frequency in its transition probabilities.
 PRIOR = 5.0
 
@@ -51,13 +58,20 @@ def tokens(text: str | None) -> np.ndarray:
 
 def all_tokens(texts: pa.Array) -> np.ndarray:
     """The tokens of all `texts`, one text after another."""
-    texts, found = [t or b"" for t in texts.cast(pa.binary()).to_pylist()], [np.zeros(0, np.uint64)]
+    return tokens_by_text(texts)[0]
+
+
+def tokens_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all `texts`, one text after another, and where each text starts among them."""
+    texts, found, lengths = [t or b"" for t in texts.cast(pa.binary()).to_pylist()], [np.zeros(0, np.uint64)], [np.zeros(1, int)]
     for i in range(0, len(texts), 16):  # few enough to stay in the processor's cache
         data = np.frombuffer(b"\n".join(texts[i : i + 16]).lower(), np.uint8)
         starts, ends = word_bounds(data)
         words = range_hashes(prefix_sums(data), starts, ends)
-        found.append(np.insert(words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts[i : i + 16]])), END))
-    return np.concatenate(found)
+        stops = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts[i : i + 16]]))
+        found.append(np.insert(words, stops, END))
+        lengths.append(np.diff(stops, prepend=0) + 1)
+    return np.concatenate(found), np.cumsum(np.concatenate(lengths))[:-1]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -335,11 +349,6 @@ class Numbers:
         return found
 
 
-def _strips(counts: np.ndarray) -> list[tuple]:
-    """`counts` in pieces that several tasks can add up, as rows of the tables below; their `part` is below zero."""
-    return [(-1 - i, b"", b"", strip.astype(np.int64).tobytes()) for i, strip in enumerate(np.array_split(counts.ravel(), 8))]
-
-
 _LISTED = "part int, words binary, lengths binary, others binary"
 
 
@@ -348,6 +357,12 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "words", "lengths", "others"])
 
 
+def _strips(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """`counts` in pieces that several tasks can add up, as rows of the tables above; their `part` is below zero."""
+    for i, strip in enumerate(np.array_split(counts.ravel(), STRIPS)):
+        yield _rows([(-1 - i, b"", b"", strip.astype(np.int64).tobytes())])
+
+
 def _listed(part: int, entries: np.ndarray) -> tuple:
     """A row of the sorted `entries` (word << 32 | neighbour): the words, how many neighbours each has, and these."""
     words = (entries >> 32).astype(np.int32)
@@ -356,32 +371,34 @@ def _listed(part: int, entries: np.ndarray) -> tuple:
     return part, words[first].tobytes(), lengths.tobytes(), entries.astype(np.int32).tobytes()
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(row[c], np.int32) for c in ("words", "lengths", "others"))
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Buffer]]]:
+    """The `part` of each row, and its words, lengths and neighbours where they lie, as copies would double a worker's memory."""
+    for batch in batches:
+        columns = [batch.column(batch.schema.get_field_index(c)) for c in ("words", "lengths", "others")]
+        for i, part in enumerate(batch.column(batch.schema.get_field_index("part")).to_pylist()):
+            yield part, [column[i].as_buffer() for column in columns]
+
+
+def _unpacked(row: list[pa.Buffer]) -> list[np.ndarray]:
+    return [np.frombuffer(column, np.int32) for column in row]
 
 
 def _merged(rows: DataFrame) -> DataFrame:
     """One row for each `part`: strips are added up, lists of neighbours put together."""
 
     def run(batches):
-        def merge(part: int, found: list[dict]) -> pa.RecordBatch:
+        for part, found in groupby(_rows_of(batches), key=lambda row: row[0]):
             if part < 0:
-                return _rows([(part, b"", b"", sum(np.frombuffer(r["others"], np.int64) for r in found).tobytes())])
-            lists = [_unpacked(r) for r in found]
-            entries = np.concatenate([np.repeat(w, n).astype(np.int64) << 32 | o for w, n, o in lists])
+                total = 0
+                for _, (_, _, strip) in found:
+                    total = total + np.frombuffer(strip, np.int64)
+                yield _rows([(part, b"", b"", total.tobytes())])
+                continue
+            lists = [np.repeat(w, n).astype(np.int64) << 32 | o for w, n, o in (_unpacked(row) for _, row in found)]
+            entries = np.concatenate(lists)
+            del lists
             entries.sort()
-            return _rows([_listed(part, entries)])
-
-        part, found = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if found and row["part"] != part:
-                    yield merge(part, found)
-                    found = []
-                part = row["part"]
-                found.append(row)
-        if found:
-            yield merge(part, found)
+            yield _rows([_listed(part, entries)])
 
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, _LISTED)
 
@@ -407,15 +424,18 @@ def list_neighbours(texts: DataFrame, numbers: Numbers, parts: int) -> DataFrame
             for part in slices(batch):
                 if not part.num_rows:
                     continue
-                b = numbers.of(all_tokens(part.column(0)))
-                a = np.append(end, b[:-1])
-                follow += np.bincount(np.minimum(a, frequent) * size + np.minimum(b, frequent), minlength=size * size)
-                entries = np.concatenate(((a << 32 | 2 * b)[a >= frequent], (b << 32 | 2 * a + 1)[b >= frequent]))
+                found = []
+                for texts_of in slices(part, TOKEN_BYTES):
+                    b = numbers.of(all_tokens(texts_of.column(0)))
+                    a = np.append(end, b[:-1])
+                    np.add.at(follow, np.minimum(a, frequent) * size + np.minimum(b, frequent), 1)
+                    found += (a << 32 | 2 * b)[a >= frequent], (b << 32 | 2 * a + 1)[b >= frequent]
+                entries = np.concatenate(found)
                 entries.sort()
                 pieces = np.split(entries, np.searchsorted(entries, bounds << 32))
                 if len(entries):
                     yield _rows([_listed(i, piece) for i, piece in enumerate(pieces) if len(piece)])
-        yield _rows(_strips(follow))
+        yield from _strips(follow)
 
     return _merged(texts.mapInArrow(run, _LISTED))
 
@@ -427,17 +447,19 @@ def _near_counts(beside: DataFrame, classes: np.ndarray, frequent: int) -> tuple
 
     def run(batches):
         near, between = np.zeros(frequent * 2 * size, dtype=np.int64), np.zeros(size * size, dtype=np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, lengths, others = _unpacked(row)
-                own, other, before = np.repeat(classes[words], lengths).astype(np.int32), others >> 1, (others & 1).astype(bool)
+        for _, row in _rows_of(batches):
+            words, lengths, others = _unpacked(row)
+            owns = np.repeat(classes[words], lengths)
+            for start in range(0, len(others), COUNTED):
+                own, listed = (x[start : start + COUNTED] for x in (owns, others))
+                own, other, before = own.astype(np.int32), listed >> 1, (listed & 1).astype(bool)
                 known = other < frequent
                 near += np.bincount(other[known] * (2 * size) + own[known] + np.where(before[known], 0, size), minlength=len(near))
                 of = classes[other].astype(np.int32)
                 # A pair of rare words is listed with both.
                 pairs = np.where(before, of * size + own, own * size + of)[~before | known]
                 between += np.bincount(pairs, minlength=len(between))
-        yield _rows(_strips(np.append(near, between)))
+        yield from _strips(np.append(near, between))
 
     counts = _total(_merged(beside.filter("part >= 0").mapInArrow(run, _LISTED)))
     counts = counts if len(counts) else np.zeros(frequent * 2 * size + size * size, dtype=np.int64)
@@ -455,24 +477,35 @@ def _rare_moved(beside: DataFrame, classes: np.ndarray, turn: np.ndarray, betwee
     slots = 2 * (OTHER + 1)
 
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, lengths, others = _unpacked(row)
-                moved, stops = classes[words], np.cumsum(lengths)
-                for i in range(0, len(words), COMPARED):
-                    asked = turn[words[i : i + COMPARED]]
-                    listed = others[stops[i] - lengths[i] : stops[min(i + COMPARED, len(words)) - 1]]
-                    of = np.repeat(np.where(asked, np.cumsum(asked) - 1, -1), lengths[i : i + COMPARED])
-                    listed, of = listed[of >= 0], of[of >= 0]
-                    slot = classes[listed >> 1] + (listed & 1) * (OTHER + 1)
-                    counts = np.bincount(of * slots + slot, minlength=asked.sum() * slots).reshape(-1, slots)
-                    moved[i : i + COMPARED][asked] = _move(moved[i : i + COMPARED][asked], counts, between)
-                yield pa.RecordBatch.from_arrays([pa.array([row["part"]], pa.int32()), pa.array([moved.tobytes()])], names=["part", "classes"])
+        for part, row in _rows_of(batches):
+            words, lengths, others = _unpacked(row)
+            moved, stops = classes[words], np.cumsum(lengths)
+            for i in range(0, len(words), COMPARED):
+                asked = turn[words[i : i + COMPARED]]
+                listed = others[stops[i] - lengths[i] : stops[min(i + COMPARED, len(words)) - 1]]
+                of = np.repeat(np.where(asked, np.cumsum(asked) - 1, -1), lengths[i : i + COMPARED])
+                listed, of = listed[of >= 0], of[of >= 0]
+                slot = classes[listed >> 1] + (listed & 1) * (OTHER + 1)
+                counts = np.bincount(of * slots + slot, minlength=asked.sum() * slots).reshape(-1, slots)
+                moved[i : i + COMPARED][asked] = _move(moved[i : i + COMPARED][asked], counts, between)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([moved.tobytes()])], names=["part", "classes"])
 
     found = beside.filter("part >= 0").mapInArrow(run, "part int, classes binary").toArrow().sort_by("part")
     return np.frombuffer(b"".join(found.column("classes").to_pylist()), np.int8)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, Spark hands rows to Python tasks in batches of about `BATCH_BYTES`: the lists of neighbours are long."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def exchange_numbered(scratch: Scratch, texts: DataFrame, vocabulary: DataFrame, frequent: np.ndarray, tokens: int) -> tuple[DataFrame, np.ndarray]:
     """The same as `exchange_vocabulary`, for vocabularies that can be sent to every task."""
     sent = vocabulary.select("word", (_half() == 1).alias("half")).toArrow()
@@ -533,34 +566,43 @@ class ClassModel:
         """Log10 probabilities of words within their classes."""
         return np.log10(counts + 0.5) - self.class_sizes[classes]
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[dict]]:
-        """Tokens, known tokens, both scores without the words to be looked up, and these words."""
-        words = tokens(text)
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """Tokens and known tokens of each text, both scores without the words to be looked up, and these words (`__rest`)."""
+        words, starts = tokens_by_text(texts)
         at = np.minimum(np.searchsorted(self.sent, words), len(self.sent) - 1)
         found = self.sent[at] == words
         counts = np.where(found, self.sent_counts[at], 0)
         classes = np.where(found, self.sent_classes[at], OTHER)
         if self.types > len(self.sent):
             classes[~found] = -1
+        # Each text follows the end of the one before it.
         sure, before = classes >= 0, np.append(END_CLASS, classes[:-1])
-        both = sure & (before >= 0)
-        score = self.transition[before[both], classes[both]].sum() + self.within(classes[sure], counts[sure]).sum()
-        base = np.log10(counts[sure] + 0.5).sum() - len(words) * np.log10(self.tokens + 0.5 * (self.types + 1))
-        rest = [
-            {"at": int(i), "word": int(words[i].view(np.int64)), "before": int(before[i]), "after": int(classes[i + 1])}
-            for i in np.flatnonzero(~sure)
-        ]  # a text's last token is the end, which is always sent
-        return len(words), int((counts > 0).sum()), float(base), float(score), rest
-
-    def score_rest(self, rest: list[dict] | None) -> tuple[int, float, float]:
-        """Known tokens and what is missing in both scores, from the words looked up, in order."""
-        if not rest:
-            return 0, 0.0, 0.0
-        before, after, classes, counts = (np.array([r[k] for r in rest]) for k in ("before", "after", "class", "n"))
+        frequency = np.where(sure, np.log10(counts + 0.5), 0)
+        score = np.where(sure, frequency - self.class_sizes[classes], 0)
+        score += np.where(sure & (before >= 0), self.transition[before, classes], 0)
+        lengths = np.diff(starts, append=len(words))
+        rest = np.flatnonzero(~sure)  # a text's last token is the end, which is always sent
+        offsets = np.append(np.searchsorted(rest, starts), len(rest))
+        of = (rest - np.repeat(starts, np.diff(offsets)), words[rest].view(np.int64), before[rest], classes[rest + 1])
+        kinds = {"at": pa.int32(), "word": pa.int64(), "before": pa.int32(), "after": pa.int32()}
+        of = pa.StructArray.from_arrays([pa.array(v).cast(t) for v, t in zip(of, kinds.values())], names=list(kinds))
+        return {
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(frequency, starts) - lengths * np.log10(self.tokens + 0.5 * (self.types + 1)),
+            "score": np.add.reduceat(score, starts),
+            "__rest": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), of),
+        }
+
+    def score_rest(self, found: pa.ListArray) -> dict[str, np.ndarray]:
+        """Known tokens and what is missing in both scores, from the words looked up for each text, in order."""
+        starts, entries = np.append(0, np.cumsum(found.value_lengths().to_numpy())[:-1]), found.flatten()
+        before, after, classes, counts = (entries.field(k).to_numpy() for k in ("before", "after", "class", "n"))
         before = np.where(before >= 0, before, np.append(END_CLASS, classes[:-1]))
-        score = self.transition[before, classes].sum() + self.within(classes, counts).sum()
-        score += self.transition[classes[after >= 0], after[after >= 0]].sum()
-        return int((counts > 0).sum()), float(np.log10(counts + 0.5).sum()), float(score)
+        score = self.transition[before, classes] + self.within(classes, counts)
+        score += np.where(after >= 0, self.transition[classes, after], 0)
+        columns = {"__seen": (counts > 0).astype(np.int64), "__base": np.log10(counts + 0.5), "__score": score}
+        return {name: np.add.reduceat(values, starts) for name, values in columns.items()}
 
 
 def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
@@ -571,7 +613,8 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FIRST_WORDS).toArrow().column("word").to_numpy()
     frequent = np.append(frequent[frequent != int(END)], int(END))
     if types <= SENT_CLASSES:
-        vocabulary, between = exchange_numbered(scratch, texts, vocabulary, frequent, int(total))
+        with small_batches(texts.sparkSession):
+            vocabulary, between = exchange_numbered(scratch, texts, vocabulary, frequent, int(total))
     else:
         beside = scratch.write(count_neighbours(texts))
         start = first_classes(_entries(beside).filter("times > 0").toDF("a", "b", "n"), frequent)
@@ -603,20 +646,20 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     model, vocabulary = fit_class_model(plain.filter("training").select("text"))
 
-    def columns_of(names: str, column: str, score):
-        def columns(batch: pa.RecordBatch) -> dict[str, list]:
-            rows = [score(v.as_py()) for v in batch.column(batch.schema.get_field_index(column))]
-            return dict(zip(names.split(), zip(*rows))) if rows else {n: [] for n in names.split()}
+    def columns_of(column: str, score):
+        def columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            found = [score(part.column(part.schema.get_field_index(column))) for part in slices(batch, TOKEN_BYTES)]
+            return {name: pa.concat_arrays([pa.array(f[name]) for f in found]) for name in found[0]}
 
         return lambda: columns
 
     kinds = "n_tokens long, n_known long, base_score double, score double, __rest array<struct<at: int, word: long, before: int, after: int>>"
-    scored = with_python_columns(plain, kinds, columns_of("n_tokens n_known base_score score __rest", "text", model.score))
+    scored = with_python_columns(plain, kinds, columns_of("text", model.score))
     scored = Scratch(docs.sparkSession).write(scored.drop("text").withColumn("__row", F.monotonically_increasing_id()))
     asked = scored.select("__row", F.explode("__rest").alias("of")).select("__row", "of.*").join(vocabulary, "word", "left")
     found = F.struct("at", "before", "after", F.coalesce("class", F.lit(OTHER)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
     rest = asked.groupBy("__row").agg(F.sort_array(F.collect_list(found)).alias("__found"))
-    rest = with_python_columns(rest, "__seen long, __base double, __score double", columns_of("__seen __base __score", "__found", model.score_rest))
+    rest = with_python_columns(rest, "__seen long, __base double, __score double", columns_of("__found", model.score_rest))
     more = lambda column, name: (F.col(column) + F.coalesce(name, F.lit(0))).alias(column)
     return scored.join(rest.drop("__found"), "__row", "left").select(
         F.col("id").alias(id_col),
