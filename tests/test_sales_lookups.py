@@ -54,3 +54,17 @@ def test_sales_are_added_up_before_their_keys_are_looked_up(spark, star):
     large = Star(Keyed(star.dim_customers, 10**9), Keyed(star.dim_products, 10**9), star.sales, star.lines)
     for result in (reports.fact_unmatched_keys(large), explore.bottom_products(large)):
         assert "_spread" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_products_are_reported_without_looking_up_every_customer(spark, star):
+    more = {c: F.lit("x") for c in ("category", "subcategory", "cost")}
+    products = Keyed(star.dim_products.withColumns(more), 4)
+    report = lambda s: {r.product_key: (r.total_orders, r.total_customers, r.total_sales) for r in reports.report_products(s).collect()}
+    # Customer 2 has two rows, as do the sales of this customer; nobody knows customer 9 or who bought P3.
+    expected = {1: (2, 3, 70), 2: (2, 3, 70), 3: (1, 2, 40), 4: (1, 0, 50), None: (2, 1, 100)}
+    assert report(Star(star.customers, products, star.sales, star.lines)) == expected
+    assert report(Star(star.customers, products, star.sales)) == expected
+    customers = Keyed(star.dim_customers, 10**9)
+    large = Star(customers, products, fact_sales(star.lines, products, customers), star.lines)
+    plan = reports.report_products(large)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_spread" not in plan and "Expand" not in plan
