@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velostar.operators import Keyed
-from velostar.plans import explore, reports, trends
+from velostar.plans import explore, reports, trends, updates
 from velostar.plans.gold import Star, fact_sales
 
 LINES = [("O1", "P1", 1, 10), ("O1", "P2 ", 2, 20), ("O2", "p1", 2, 30), ("O3", None, 1, 40), ("O4", "P3", None, 50), ("O5", "P9", 9, 60)]
@@ -68,3 +68,11 @@ def test_products_are_reported_without_looking_up_every_customer(spark, star):
     large = Star(customers, products, fact_sales(star.lines, products, customers), star.lines)
     plan = reports.report_products(large)._jdf.queryExecution().optimizedPlan().toString()
     assert "_spread" not in plan and "Expand" not in plan
+
+
+def test_published_sales_are_not_shuffled_for_keys_that_can_be_sent(star, monkeypatch):
+    rows = 300_000  # beyond the session's broadcast limit, but within what is sent to spare a shuffle of all sales
+    monkeypatch.setattr(updates, "star_from_gold", lambda store: Star(Keyed(star.dim_customers, rows), Keyed(star.dim_products, rows), star.sales))
+    published = updates.published_sales(None)
+    assert "_spread" not in published._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(r.product_number for r in published.collect()) == {"P1": 6, "P2": 2, "P3": 1, None: 2}
