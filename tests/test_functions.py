@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from velostar.functions import (
     COUNTRY,
@@ -23,6 +26,8 @@ from velostar.functions import (
     strip_prefix,
     years_between_calendar,
 )
+from velostar.plans.silver import clean_sales
+from velostar.sources.schemas import SOURCES
 
 
 def one_col(spark, values, type_):
@@ -63,6 +68,20 @@ def test_int_to_date(spark):
     assert got == [dt.date(2013, 2, 28), None, None, None, None, None, None]
 
 
+def test_int_to_date_knows_month_lengths(spark):
+    df = one_col(spark, [20240229, 20230229, 19000229, 20000229, 20240431, 20241301, 20240001, 20240100, 10000101, 99991231], "int")
+    got = [r[0] for r in df.select(int_to_date("x").cast("string")).collect()]
+    assert got == ["2024-02-29", None, None, "2000-02-29", None, None, None, None, "1000-01-01", "9999-12-31"]
+
+
+def test_silver_sales_are_compiled(spark, capfd):
+    """Java only interprets methods of more than 8,000 bytes, which takes many times longer."""
+    schema = SOURCES["crm_sales_details"][1]
+    clean_sales(spark.createDataFrame([], schema).union(spark.range(1).select(*[F.col("id").cast(f.dataType) for f in schema]))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capfd.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_code_maps(spark):
     df = one_col(spark, [" f", "Female", None, "m ", "", "X"], "string")
     assert [r[0] for r in df.select(map_codes("x", CRM_GENDER)).collect()] == ["Female", "n/a", "n/a", "Male", "n/a", "n/a"]
