@@ -40,9 +40,9 @@ SENT_CLASSES = 32_000_000
 #: When they are joined, a word with so many neighbours in one slice of texts is counted by several tasks.
 SPREAD_FROM = 100
 #: Neighbours listed in one row of numbered words, about, and words that are compared with all classes at once.
-ROW_NEIGHBOURS, COMPARED = 2 << 20, 2000
+ROW_NEIGHBOURS, COMPARED = 1 << 18, 2000
 #: Tables of counts are added up in so many pieces, and neighbours counted so many at a time, to bound a worker's memory.
-STRIPS, COUNTED, BATCH_BYTES = 64, 1 << 19, 8 << 20
+STRIPS, COUNTED, BATCH_BYTES, BATCH_ROWS = 64, 1 << 19, 4 << 20, 8
 #: The words of about so many bytes of text are looked up at once.
 TOKEN_BYTES = 1 << 20
 #: Weight of a class's overall frequency in its transition probabilities.
@@ -496,14 +496,17 @@ def _rare_moved(beside: DataFrame, classes: np.ndarray, turn: np.ndarray, betwee
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile, Spark hands rows to Python tasks in batches of about `BATCH_BYTES`: the lists of neighbours are long."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(BATCH_BYTES))
+    """Meanwhile, Spark reads `BATCH_ROWS` stored rows at once and hands them to Python tasks in batches of about
+    `BATCH_BYTES`: the lists of neighbours are long, and a task would otherwise hold a whole file of them."""
+    sizes = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES, "spark.sql.parquet.columnarReaderBatchSize": BATCH_ROWS}
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, size in sizes.items():
+        spark.conf.set(name, str(size))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def exchange_numbered(scratch: Scratch, texts: DataFrame, vocabulary: DataFrame, frequent: np.ndarray, tokens: int) -> tuple[DataFrame, np.ndarray]:
