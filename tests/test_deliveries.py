@@ -15,6 +15,7 @@ from velostar.plans import deliveries, loads
 from velostar.plans.silver import clean_customers, clean_sales
 from velostar.sources.extracts import delivery_counts, first_deliveries, parse_lines, quarantine
 from velostar.sources.schemas import CRM_CUST_INFO
+from velostar.sources.store import TableStore
 from velostar.streaming import (
     BronzeSalesSink,
     LINES_SCHEMA,
@@ -88,6 +89,24 @@ def test_ingest_is_idempotent_per_delivery(spark, tmp_path):
     assert sales.filter(F.col("line_id") == 102).first().sls_price == -25
 
 
+def test_ingest_writes_from_what_it_has_read_once(spark, tmp_path, monkeypatch):
+    write, sources = TableStore.write_deliveries, set()
+
+    def recorded(store, df, *args, delivered=None, **options):
+        for part in [df] if delivered is None else [df, delivered]:
+            leaves = part._jdf.queryExecution().withCachedData().collectLeaves()
+            sources.update(leaves.apply(i).nodeName().split(" ")[0] for i in range(leaves.size()))
+        write(store, df, *args, delivered=delivered, **options)
+
+    monkeypatch.setattr(TableStore, "write_deliveries", recorded)
+    run = loads.new_run(spark, str(tmp_path / "wh"))
+    counts = deliveries.ingest_deliveries(run, all_lines(spark)).collect()
+    assert sources == {"InMemoryRelation"}
+    # A file with only a header and a file delivered twice are recorded too.
+    want = {(1, SALES, 2, 5), (1, CUST, 2, 2), (2, SALES, 2, 0), (3, CUST, 0, 0), (9, SALES, 2, 0)}
+    assert len(counts) == len(want) and {tuple(r) for r in counts} == want
+
+
 def test_sales_merge_adds_first_deliveries_once(spark):
     snapshot = clean_sales(spark.createDataFrame([("SO0", "P1", 1, 20240101, 20240102, 20240103, 5, 1, 5)], "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"))
     delivered = deliveries.delivered_rows(all_lines(spark), SALES, first_only=True)
