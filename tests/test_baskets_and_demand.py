@@ -36,6 +36,22 @@ def test_every_pair_is_counted(spark, block_size):
         assert r.lift == pytest.approx(r.orders_together * len(orders) / (r.orders_a * r.orders_b))
 
 
+def test_sales_are_read_and_moved_once_for_pairs_and_counts(spark):
+    rows = [("o1", "a"), ("o1", "B "), ("o1", "b"), ("o2", "A"), ("o3", "b"), ("o3", ""), ("no product", None), (None, "a")]
+    sales = spark.createDataFrame([(o, p, None, 1) for o, p in rows], SALES)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without adaptive planning the plan shows before it runs which steps are shared.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = baskets.products_bought_together(sales)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        got = pairs.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Scan ExistingRDD") == 1
+    assert as_bag(got) == as_bag([("A", "B", 1, 2, 2, 3 / 4), ("", "B", 1, 1, 2, 3 / 2)])
+
+
 @pytest.mark.parametrize("name, sql", [("products_bought_together", baskets.PRODUCTS_BOUGHT_TOGETHER_SQL), ("slow_moving_products", demand.SLOW_MOVING_PRODUCTS_SQL)])
 def test_matches_reference_sql(spark, duck, small_dir, name, sql):
     assert as_bag(getattr(jobs, name)(spark, small_dir).collect()) == as_bag(duck.execute(sql).fetchall())

products_bought_together: gather each order's products once and count everything from there

Symptom: the query wrote 650 MB of shuffle for 0.08 GB of sales.
Evidence: the different products of each order were worked out three times, each with a scan and a shuffle of 85 MB, then moved twice more (89 and 37 MB) to find large orders and to form pairs; the orders were counted in a fourth scan.
Fix: products are gathered per order in one shuffle by order number. Pairs, orders per product and the number of orders all start from it, so Spark reads the sales once and shares that shuffle. Orders of over 200 products are still cut into blocks that are paired in tasks of their own; only they are moved again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 931 s, shuffle 7.65 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.21 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 772 -> 471 MB; at 6 GB of input CPU 7979 -> 4145 s, shuffle 51.13 -> 27.43 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 1.22 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1476 -> 776 s, shuffle 6.55 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.20 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -18,25 +18,30 @@ BLOCK_SIZE = 200
 
 
 def order_products(sales: DataFrame) -> DataFrame:
-    """Each different product of each order once."""
-    lines = sales.select(F.col("sls_ord_num").alias("order_number"), join_key("sls_prd_key").alias("product"))
-    return lines.dropna().distinct()
+    """The different `products` of each order that has any, in one sorted array."""
+    lines = sales.select(F.col("sls_ord_num").alias("order_number"), join_key("sls_prd_key").alias("product")).filter("order_number IS NOT NULL")
+    orders = lines.groupBy("order_number").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    return orders.filter(F.size("products") > 0)
 
 
-def product_pairs(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def product_pairs(orders: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """`product_a`, `product_b` for every order that holds both, a before b."""
-    sizes = items.groupBy("order_number").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-    # Few orders need more than one block, so this list is short and the items seldom move for it.
-    cut = items.join(sizes.filter("blocks > 1"), "order_number", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("product"), F.col("blocks")).cast("int")
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = cut.select("order_number", "product", own.alias("own"), meets.alias("other"))
-    both = placed.groupBy("order_number", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    met = both.agg(F.sort_array(F.collect_list(F.struct("product", "own"))).alias("met")).filter(F.size("met") > 1)
-    # Within a block all pairs are new; between two blocks only those of a product of each.
-    later = lambda one, i: F.filter(F.slice("met", i + 2, F.size("met")), lambda b: (F.col("low") == F.col("high")) | (b["own"] != one["own"]))
-    pairs = met.select(F.explode(F.transform("met", lambda one, i: F.struct(one["product"].alias("a"), later(one, i)["product"].alias("after")))).alias("of"))
-    return pairs.select(F.col("of.a").alias("product_a"), F.explode("of.after").alias("product_b"))
+    size = F.size("products")
+    usual = orders.filter(size <= block_size).select(F.col("products").alias("ones"), F.col("products").alias("others"), F.lit(True).alias("same"))
+    # Each block meets itself and those after it.
+    starts = orders.filter(size > block_size).withColumn("one", F.explode(F.sequence(F.lit(1), size, F.lit(block_size))))
+    met = starts.withColumn("other", F.explode(F.sequence("one", size, F.lit(block_size)))).select(
+        "order_number",
+        "one",
+        "other",
+        F.slice("products", F.col("one"), block_size).alias("ones"),
+        F.slice("products", F.col("other"), block_size).alias("others"),
+    )
+    cut = met.repartition("order_number", "one", "other").select("ones", "others", (F.col("one") == F.col("other")).alias("same"))
+    firsts = usual.unionByName(cut).select("others", "same", F.posexplode("ones").alias("place", "product_a"))
+    # Within a block only later products are paired with one; of another block, all are later.
+    later = F.slice("others", F.when(F.col("same"), F.col("place") + 2).otherwise(1), F.size("others"))
+    return firsts.select("product_a", F.explode(later).alias("product_b"))
 
 
 def products_bought_together(sales: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -45,12 +50,12 @@ def products_bought_together(sales: DataFrame, block_size: int = BLOCK_SIZE) ->
     `lift` compares the orders with both products to what their separate frequencies predict; above 1 they
     attract each other. Repeated lines, quantities and amounts do not matter.
     """
-    items = order_products(sales)
-    together = product_pairs(items, block_size).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
-    orders = items.groupBy("product").agg(F.count("*").alias("orders"))
+    baskets = order_products(sales)
+    together = product_pairs(baskets, block_size).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
     for side in ("a", "b"):
         together = together.join(orders.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
-    total = items.select("order_number").distinct().groupBy().count().scalar()
+    total = baskets.groupBy().count().scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("orders_together").cast("double") * total / expected
     return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
