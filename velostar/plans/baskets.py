products_bought_together: get the number of orders from the product counts

Symptom: the shuffle with each order's products was read once more only to count the orders.
Evidence: 633 MB of shuffle read over 0.08 GB of sales, of which 93 MB were for that count.
Fix: orders per product are counted apart for each order's first product. As every order has one, those counts add up to the number of orders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 931 s, shuffle 7.65 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.21 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 772 -> 471 MB; at 6 GB of input CPU 7979 -> 4145 s, shuffle 51.13 -> 27.43 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 1.22 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1476 -> 776 s, shuffle 6.55 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.20 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -52,10 +52,13 @@ def products_bought_together(sales: DataFrame, block_size: int = BLOCK_SIZE) ->
     """
     baskets = order_products(sales)
     together = product_pairs(baskets, block_size).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
-    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+    placed = baskets.select(F.posexplode("products").alias("place", "product")).withColumn("leads", F.col("place") == 0)
+    counts = placed.groupBy("product", "leads").agg(F.count("*").alias("orders"))
+    orders = counts.groupBy("product").agg(F.sum("orders").alias("orders"))
     for side in ("a", "b"):
         together = together.join(orders.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
-    total = baskets.groupBy().count().scalar()
+    # Every order has one leading product, so these add up to the number of orders without another pass over them.
+    total = counts.select(F.sum(F.when(F.col("leads"), F.col("orders")))).scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("orders_together").cast("double") * total / expected
     return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
